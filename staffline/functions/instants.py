@@ -69,7 +69,7 @@ def process_date_of(path: Column | str) -> Column:
     if isinstance(path, str):
         path = F.col(path)
     text = F.regexp_extract(path, PATH_DATE_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def lag_days(instant: Column, day: Column) -> Column:
