@@ -85,7 +85,9 @@ class Targets:
         )
 
     def append(self, table: str, rows: DataFrame, load_seq: int) -> None:
-        rows.select(*TARGET_SCHEMAS[table].fieldNames()).withColumn(
+        rows.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_SCHEMAS[table].fields]
+        ).withColumn(
             "load_seq", F.lit(load_seq).cast("bigint")
         ).write.mode("append").partitionBy("load_seq").parquet(self.path(table))
 

@@ -50,3 +50,50 @@ def sequential_load(entries, rows_by_file, preloaded=None):
             ids[table] |= {r[0] for r in rows}
             tables[table].extend(rows)
     return status, tables
+
+
+def name_ok(n):
+    return n is not None and 2 <= len(n) <= 255
+
+
+def sequential_apply(requests, hire_items, departments, jobs, hire_ids):
+    """requests: (received_at, request_id, dept_names, job_names) sorted or not;
+    hire_items: request_id -> [(pos, violations, department_id, job_id)];
+    departments/jobs: {id: name}; hire_ids: set of ids. Returns {request_id: outcome row}."""
+    dep = dict(departments)
+    job = dict(jobs)
+    top_h = max(hire_ids) if hire_ids else 1
+    out = {}
+    for received, rid, dnames, jnames in sorted(requests):
+        hires = hire_items.get(rid, [])
+        ok = len(dnames) + len(jnames) + len(hires) <= 1000
+        ok = ok and all(name_ok(n) for n in dnames) and all(name_ok(n) for n in jnames)
+        ok = ok and all(not v for _, v, _, _ in hires)
+        new_d, new_j = [], []
+        if ok:
+            known = set(dep.values())
+            for n in dnames:
+                if n not in known and n not in new_d:
+                    new_d.append(n)
+            known = set(job.values())
+            for n in jnames:
+                if n not in known and n not in new_j:
+                    new_j.append(n)
+            base_d = max(dep) if dep else 1
+            base_j = max(job) if job else 1
+            d_after = set(dep) | {base_d + k for k in range(1, len(new_d) + 1)}
+            j_after = set(job) | {base_j + k for k in range(1, len(new_j) + 1)}
+            ok = all(d in d_after and j in j_after for _, _, d, j in hires)
+        if ok:
+            base_d = max(dep) if dep else 1
+            base_j = max(job) if job else 1
+            for k, n in enumerate(new_d, start=1):
+                dep[base_d + k] = n
+            for k, n in enumerate(new_j, start=1):
+                job[base_j + k] = n
+            first = top_h + 1 if hires else None
+            top_h += len(hires)
+            out[rid] = ("accepted", len(new_d), len(new_j), len(hires), first)
+        else:
+            out[rid] = ("rejected", 0, 0, 0, None)
+    return out, dep, job
