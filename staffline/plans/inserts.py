@@ -127,7 +127,7 @@ MERGE_NEW_DEPARTMENTS_SQL = _merge_sql("departments", "landed_departments", "dep
 MERGE_NEW_JOBS_SQL = _merge_sql("jobs", "landed_jobs", "job")
 
 
-def _valid_requested_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_requested_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid hire items of all requests numbered after the clean hires' largest id, in arrival order."""
     pin_utc(spark)
     clean = cleaning.clean_hires(landed.landed_hires(spark, data_dir))
@@ -138,7 +138,7 @@ def _valid_requested_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive ids for every valid requested hire after the hires table's largest id."""
-    return _valid_requested_hires(spark, data_dir).select("request_id", "pos", "id")
+    return valid_requested_hires(spark, data_dir).select("request_id", "pos", "id")
 
 
 ASSIGN_IDS_SQL = (
@@ -159,7 +159,7 @@ def append_hires(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     cols = ["id", "name", "datetime", "department_id", "job_id"]
     clean = cleaning.clean_hires(landed.landed_hires(spark, data_dir)).dropDuplicates(["source_file", "line_no"])
     clean.select(*cols).write.mode("overwrite").parquet(path)
-    added = _valid_requested_hires(spark, data_dir).select(
+    added = valid_requested_hires(spark, data_dir).select(
         "id", "name", "datetime", F.col("department_id").cast("int"), F.col("job_id").cast("int")
     )
     added.write.mode("append").parquet(path)
