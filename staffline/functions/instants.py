@@ -4,9 +4,8 @@ Accepted instant text is ``YYYY-MM-DD``, then ``T`` or one space, then
 ``HH:MM:SS``, an optional fraction of 1-6 digits and an optional ``Z`` or
 ``+HH:MM`` / ``-HH:MM`` offset. Text without an offset is UTC. The result is
 the UTC wall time as ``timestamp_ntz``; anything else, impossible dates and
-times included, is NULL. The parse is built from ``regexp_extract`` and
-``try_make_timestamp_ntz`` so it never leaves whole-stage codegen and does not
-depend on the session time zone.
+times included, is NULL. The parse uses built-in expressions only, so it
+stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -28,40 +27,28 @@ PATH_DATE_PATTERN = r"(?:^|/)(\d{4}-\d{2}-\d{2})(?:/|$)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, INSTANT_PATTERN, group)
+# Parse format of the normalised text: T separator, optional fraction, explicit offset.
+_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def parse_instant(text: Column | str) -> Column:
-    """UTC wall time of an ISO-8601 instant text, or NULL when it does not parse."""
+    """UTC wall time of an ISO-8601 instant text, or NULL when it does not parse.
+
+    The text must match the accepted syntax exactly; it is then normalised
+    (``T`` separator, ``Z`` when no offset is given) and parsed with a strict
+    pattern, which rejects impossible dates and times. The instant is turned
+    into UTC wall time through epoch microseconds, so the result does not
+    depend on the session time zone.
+    """
     if isinstance(text, str):
         text = F.col(text)
-    fraction = _part(text, 7)
-    seconds = _part(text, 6).cast("decimal(8,6)")
-    seconds = F.when(
-        fraction != "", (F.concat(_part(text, 6), fraction)).cast("decimal(8,6)")
-    ).otherwise(seconds)
-    local = F.try_make_timestamp_ntz(
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        _part(text, 4).cast("int"),
-        _part(text, 5).cast("int"),
-        seconds,
-    )
-    offset_minutes = _part(text, 10).cast("int") * 60 + _part(text, 11).cast("int")
-    signed = F.when(_part(text, 9) == "-", -offset_minutes).otherwise(offset_minutes)
-    has_offset = _part(text, 9) != ""
-    utc = F.when(
-        has_offset,
-        F.timestamp_add("MINUTE", -signed, local),
-    ).otherwise(local)
-    valid = (
-        text.rlike(INSTANT_PATTERN)
-        & (_part(text, 6).cast("int") < 60)
-        & (~has_offset | ((_part(text, 10).cast("int") <= 18) & (_part(text, 11).cast("int") < 60)))
-    )
-    return F.when(F.coalesce(valid, F.lit(False)), utc).cast("timestamp_ntz")
+    canon = F.regexp_replace(text, " ", "T")
+    canon = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), canon).otherwise(F.concat(canon, F.lit("Z")))
+    instant = F.try_to_timestamp(canon, F.lit(_CANONICAL_FORMAT))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.when(text.rlike(INSTANT_PATTERN), wall).cast("timestamp_ntz")
 
 
 def process_date_of(path: Column | str) -> Column:
