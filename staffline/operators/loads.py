@@ -12,8 +12,9 @@ entry, at the earliest loaded and earliest still-possible entry sharing each
 of its ids or providing each of its references. The earliest open entry is
 always settled, so rounds end; in practice a few rounds settle all entries,
 since only files that actually share ids or references wait for each other.
-Only the entry table (one row per file) is iterated; row-level tables are
-reduced once to (table, id, entry) and (parent, id, entry) sets.
+Only the entry table (one row per file) is iterated; the cleaned rows are
+reduced in one pass to a narrow key set (own ids and parent references per
+entry), which is the only row-level data checkpointed.
 """
 
 from __future__ import annotations
@@ -28,14 +29,39 @@ LOADED, REFUSED, PENDING = "loaded", "refused", "pending"
 DIMENSIONS = ("departments", "jobs")
 
 
-def self_checks(rows: DataFrame) -> DataFrame:
-    """Per entry: the first problem of its own rows (NULL id, repeated id, long name)."""
-    per_id = rows.groupBy("seq", "id").agg(
-        F.count(F.lit(1)).alias("c"), F.max(F.length("name")).alias("maxlen")
+def key_sets(rows: DataFrame) -> DataFrame:
+    """One pass over the cleaned rows: per (seq, table_name, kind, key) its rows and longest name.
+
+    ``kind`` is ``id`` for a row's own id (NULL kept) and ``ref`` for a hire's
+    department or job reference (``table_name`` is then the parent table).
+    Each row is expanded once with ``explode``, so the source is scanned once.
+    """
+    hire = F.col("table_name") == "hired_employees"
+    entries = F.array(
+        F.struct(F.col("table_name").alias("t"), F.lit("id").alias("kind"), F.col("id").alias("key"), F.length("name").alias("len")),
+        F.struct(
+            F.lit("departments").alias("t"), F.lit("ref").alias("kind"),
+            F.when(hire, F.col("department_id").cast("bigint")).alias("key"), F.lit(None).cast("int").alias("len"),
+        ),
+        F.struct(
+            F.lit("jobs").alias("t"), F.lit("ref").alias("kind"),
+            F.when(hire, F.col("job_id").cast("bigint")).alias("key"), F.lit(None).cast("int").alias("len"),
+        ),
+    )
+    exploded = rows.select("seq", F.explode(entries).alias("k")).filter(
+        (F.col("k.kind") == "id") | F.col("k.key").isNotNull()
     )
-    per_entry = per_id.groupBy("seq").agg(
+    return exploded.groupBy(
+        "seq", F.col("k.t").alias("table_name"), F.col("k.kind").alias("kind"), F.col("k.key").alias("id")
+    ).agg(F.count(F.lit(1)).alias("n"), F.max("k.len").alias("maxlen"))
+
+
+def self_checks(keys: DataFrame) -> DataFrame:
+    """Per entry: the first problem of its own rows (NULL id, repeated id, long name)."""
+    own = keys.filter(F.col("kind") == "id")
+    per_entry = own.groupBy("seq").agg(
         F.max(F.col("id").isNull().cast("int")).alias("null_id"),
-        F.max((F.col("id").isNotNull() & (F.col("c") > 1)).cast("int")).alias("rep"),
+        F.max((F.col("id").isNotNull() & (F.col("n") > 1)).cast("int")).alias("rep"),
         F.max("maxlen").alias("maxlen"),
     )
     problem = (
@@ -61,9 +87,10 @@ def resolve(
     spark = entries.sparkSession
     checkpoint_root(spark)
     preloaded = preloaded or {}
+    keysets = key_sets(rows).checkpoint()
 
     state = (
-        entries.join(self_checks(rows), "seq", "left")
+        entries.join(self_checks(keysets), "seq", "left")
         .select(
             "seq",
             "table_name",
@@ -76,7 +103,8 @@ def resolve(
     )
 
     open_seqs = state.filter(F.col("status") == PENDING).select("seq")
-    keys = rows.join(open_seqs, "seq", "left_semi").select("table_name", "id", "seq").distinct()
+    own = keysets.filter(F.col("kind") == "id").join(open_seqs, "seq", "left_semi")
+    keys = own.select("table_name", "id", "seq")
     pre = None
     for table, df in preloaded.items():
         part = df.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("seq"))
@@ -86,16 +114,14 @@ def resolve(
     shared = keys.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     ids = keys.join(shared.select("table_name", "id"), ["table_name", "id"], "left_semi").checkpoint()
 
-    hires = rows.join(open_seqs, "seq", "left_semi").filter(F.col("table_name") == "hired_employees")
     refs = (
-        hires.select("seq", F.lit("departments").alias("ptable"), F.col("department_id").cast("bigint").alias("pid"))
-        .unionByName(hires.select("seq", F.lit("jobs").alias("ptable"), F.col("job_id").cast("bigint").alias("pid")))
-        .filter(F.col("pid").isNotNull())
-        .distinct()
+        keysets.filter(F.col("kind") == "ref")
+        .join(open_seqs, "seq", "left_semi")
+        .select("seq", F.col("table_name").alias("ptable"), F.col("id").alias("pid"))
     )
-    all_provs = rows.join(open_seqs, "seq", "left_semi").filter(F.col("table_name").isin(*DIMENSIONS)).select(
+    all_provs = own.filter(F.col("table_name").isin(*DIMENSIONS)).select(
         F.col("table_name").alias("ptable"), F.col("id").alias("pid"), "seq"
-    ).distinct()
+    )
     for table in DIMENSIONS:
         if table in preloaded:
             all_provs = all_provs.unionByName(

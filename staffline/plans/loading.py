@@ -180,7 +180,7 @@ def run_entries(
     that many commits, as a crash would.
     """
     checkpoint_root(spark)
-    rows = _entry_rows(spark, data_dir, entries).checkpoint()
+    rows = _entry_rows(spark, data_dir, entries)
     decided = loads.resolve(entries, rows, preloaded)
     done = targets.finished().select("seq")
     todo = decided.join(done, "seq", "left_anti")
