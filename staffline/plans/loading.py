@@ -194,11 +194,7 @@ def run_entries(
             loaded = chunk.filter(F.col("status") == loads.LOADED).select("seq")
             chunk_rows = rows.join(loaded, "seq", "left_semi")
             for table in TABLES:
-                tables_in_chunk = chunk.filter(
-                    (F.col("status") == loads.LOADED) & (F.col("table_name") == table)
-                ).limit(1).count()
-                if tables_in_chunk:
-                    targets.write_entries(table, _to_target(chunk_rows, table))
+                targets.write_entries(table, _to_target(chunk_rows, table))
             targets.record(chunk)
             commits += 1
             if stop_after_commits is not None and commits >= stop_after_commits:
@@ -218,13 +214,21 @@ def bulk_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("seq", "table_name", "file", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("message"))
 
 
-def bulk_load(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[Targets, DataFrame]:
-    """Load every landed file into fresh targets; return the targets and per-file statuses."""
+def bulk_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, quarantine: bool = True
+) -> tuple[Targets, DataFrame]:
+    """Load every landed file into fresh targets; return the targets and per-file statuses.
+
+    With ``quarantine`` the lines of refused files are written, unchanged,
+    under ``<root>/quarantine/<table>``.
+    """
     pin_utc(spark)
     targets = Targets(spark, root or workspace(spark, "bulk-load"))
     entries = bulk_entries(spark, data_dir).checkpoint()
     ledger = run_entries(spark, data_dir, entries, targets)
     status = entries.select("seq", "table_name", "file").join(ledger.select("seq", "status", "message"), "seq")
+    if not quarantine:
+        return targets, status
     refused = status.filter(F.col("status") == loads.REFUSED).select("table_name", F.col("file").alias("source_file"))
     for t in TABLES:
         lines = landed.read_table(spark, data_dir, LANDED_OF[t]).join(
@@ -267,7 +271,7 @@ def bulk_load_all(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def bulk_targets(spark: SparkSession, data_dir: str, root: str | None = None) -> Targets:
     """Targets as the initial migration leaves them."""
-    targets, _ = bulk_load(spark, data_dir, root)
+    targets, _ = bulk_load(spark, data_dir, root, quarantine=False)
     return targets
 
 
