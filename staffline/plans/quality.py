@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.instants import process_date_of
 from staffline.operators import checks, cleaning, lines
-from staffline.plans.sqltext import BASE_CTES, instant, with_base
+from staffline.plans.sqltext import instant, with_base
 from staffline.session import pin_utc, workspace
 from staffline.sources import landed
 
@@ -350,5 +350,3 @@ def approx_distinct_names(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         .agg(F.approx_count_distinct("name", rsd).alias("distinct_names"))
     )
 
-
-__all__ = ["BASE_CTES"]

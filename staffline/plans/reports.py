@@ -8,7 +8,6 @@ constants restate the same results in DuckDB SQL for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffline.operators import cleaning, reports
 from staffline.plans.sqltext import with_base

@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from staffline.operators import names as N
