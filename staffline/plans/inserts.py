@@ -175,14 +175,24 @@ FROM hv WHERE len(violations) = 0"""
 )
 
 
-def apply_to_targets(spark: SparkSession, reqs: DataFrame, targets: Targets) -> dict[str, DataFrame]:
-    """Apply requests against the targets and append what they add, parents first."""
+def apply_to_targets(
+    spark: SparkSession, reqs: DataFrame, targets: Targets, tag: int = INSERTED
+) -> dict[str, DataFrame]:
+    """Apply requests against the targets and write what they add, parents first.
+
+    The added rows become partition ``tag`` of each table, and the requests
+    are evaluated against the tables without that partition, so running the
+    same requests again under the same tag replaces their rows instead of
+    adding them twice.
+    """
     result = requests.apply_requests(
-        reqs, targets.read("departments"), targets.read("jobs"), targets.read("hired_employees").select("id")
+        reqs,
+        targets.read("departments", without=tag),
+        targets.read("jobs", without=tag),
+        targets.read("hired_employees", without=tag).select("id"),
     )
-    targets.append("departments", result["departments"], INSERTED)
-    targets.append("jobs", result["jobs"], INSERTED)
-    targets.append("hired_employees", result["hires"], INSERTED)
+    for key, table in (("departments", "departments"), ("jobs", "jobs"), ("hires", "hired_employees")):
+        targets.replace(table, result[key], tag)
     return result
 
 

@@ -67,12 +67,16 @@ class Targets:
     def path(self, table: str) -> str:
         return f"{self.root}/targets/{table}"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, without: int | None = None) -> DataFrame:
+        """The table's rows; ``without`` leaves out the rows written under that load_seq."""
         schema = T.StructType(TARGET_SCHEMAS[table].fields + [T.StructField("load_seq", T.LongType())])
         path = self.path(table)
         if not _exists(path):
             return self.spark.createDataFrame([], TARGET_SCHEMAS[table])
-        return self.spark.read.schema(schema).parquet(path).drop("load_seq")
+        rows = self.spark.read.schema(schema).parquet(path)
+        if without is not None:
+            rows = rows.filter(F.col("load_seq") != without)
+        return rows.drop("load_seq")
 
     def write_entries(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions of the entries present in ``rows`` (column load_seq)."""
@@ -91,6 +95,15 @@ class Targets:
             "load_seq", F.lit(load_seq).cast("bigint")
         ).write.mode("append").partitionBy("load_seq").parquet(self.path(table))
 
+    def replace(self, table: str, rows: DataFrame, load_seq: int) -> None:
+        """Make ``rows`` the whole content of partition ``load_seq``; a rerun replaces, never doubles."""
+        self.write_entries(
+            table,
+            rows.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_SCHEMAS[table].fields]
+            ).withColumn("load_seq", F.lit(load_seq).cast("bigint")),
+        )
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
