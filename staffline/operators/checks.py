@@ -82,6 +82,26 @@ def orphan_references(children: DataFrame, fk: str, parents: DataFrame) -> DataF
     ).select(F.lit(fk).alias("fk"), F.col("value").cast("int"), "rows")
 
 
+def orphan_references_all(children: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """(fk, value, rows) for every foreign key at once, reading the children once.
+
+    ``parents`` maps each foreign-key column to its parent table (column id).
+    Each child row is expanded into one (fk, value) pair per key, and one
+    anti join against the (broadcast) union of parent ids finds the orphans.
+    """
+    pairs = F.array(*[F.struct(F.lit(fk).alias("fk"), F.col(fk).cast("int").alias("value")) for fk in parents])
+    refs = children.select(F.explode(pairs).alias("r")).select("r.fk", "r.value").filter(F.col("value").isNotNull())
+    known = None
+    for fk, df in parents.items():
+        part = df.select(F.lit(fk).alias("fk"), F.col("id").cast("int").alias("value"))
+        known = part if known is None else known.unionByName(part)
+    return (
+        refs.join(sized_broadcast(known), ["fk", "value"], "left_anti")
+        .groupBy("fk", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def hire_line_reasons(
     landed_hires: DataFrame, departments: DataFrame, jobs: DataFrame
 ) -> DataFrame:

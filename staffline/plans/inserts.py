@@ -215,8 +215,8 @@ def insert_batch(spark: SparkSession, data_dir: str, request_id: int | None = No
     pin_utc(spark)
     reqs = landed.insert_requests(spark, data_dir)
     if request_id is None:
-        request_id = reqs.orderBy("received_at", "request_id").select("request_id").first()[0]
-    one = reqs.filter(F.col("request_id") == request_id).limit(1)
+        request_id = reqs.agg(F.min_by("request_id", F.struct("received_at", "request_id"))).first()[0]
+    one = requests.distinct_requests(reqs.filter(F.col("request_id") == request_id))
     targets = bulk_targets(spark, data_dir, root or workspace(spark, "insert-batch"))
     result = apply_to_targets(spark, one, targets)
     d = result["departments"].select(

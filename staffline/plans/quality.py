@@ -186,10 +186,10 @@ FROM clean GROUP BY id HAVING id IS NULL OR count(*) > 1"""
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """References of clean hires to departments or jobs that do not exist."""
     depts, jobs, hires = _landed(spark, data_dir)
-    clean = cleaning.clean_hires(hires)
-    return checks.orphan_references(
-        clean, "department_id", checks.parent_ids(depts, "department")
-    ).unionByName(checks.orphan_references(clean, "job_id", checks.parent_ids(jobs, "job")))
+    return checks.orphan_references_all(
+        cleaning.clean_hires(hires),
+        {"department_id": checks.parent_ids(depts, "department"), "job_id": checks.parent_ids(jobs, "job")},
+    )
 
 
 CHECK_FOREIGN_KEYS_SQL = with_base(
