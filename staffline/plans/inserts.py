@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffline.operators import cleaning, requests
 from staffline.plans.loading import Targets, bulk_targets
 from staffline.plans.sqltext import BASE_CTES, instant
-from staffline.session import pin_utc, workspace
+from staffline.session import claim, pin_utc, workspace
 from staffline.sources import landed
 
 # Partition of the target tables that holds rows added by insert requests.
@@ -97,7 +97,7 @@ def _merge(spark: SparkSession, data_dir: str, kind: str, column: str, landed_di
         numbered.select(F.col("id").cast("int").alias("id"), F.col("name").alias(column))
     )
     path = (out_dir or workspace(spark, "merge-" + kind)).rstrip("/") + "/" + kind + "s"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("overwrite").parquet(claim(path))
     return spark.read.parquet(path)
 
 
@@ -158,7 +158,7 @@ def append_hires(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = (out_dir or workspace(spark, "append-hires")).rstrip("/") + "/hired_employees"
     cols = ["id", "name", "datetime", "department_id", "job_id"]
     clean = cleaning.clean_hires(landed.landed_hires(spark, data_dir)).dropDuplicates(["source_file", "line_no"])
-    clean.select(*cols).write.mode("overwrite").parquet(path)
+    clean.select(*cols).write.mode("overwrite").parquet(claim(path))
     added = valid_requested_hires(spark, data_dir).select(
         "id", "name", "datetime", F.col("department_id").cast("int"), F.col("job_id").cast("int")
     )
@@ -203,7 +203,7 @@ def apply_insert_requests(spark: SparkSession, data_dir: str, root: str | None =
     result = apply_to_targets(spark, landed.insert_requests(spark, data_dir), targets)
     out = result["outcomes"].drop("rseq")
     path = targets.root + "/outcomes"
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("overwrite").parquet(claim(path))
     return spark.read.parquet(path)
 
 

@@ -20,7 +20,7 @@ from staffline.operators import loads
 from staffline.operators.cleaning import hire_is_clean
 from staffline.operators.joins import sized_broadcast
 from staffline.operators.sequence import number_rows
-from staffline.session import checkpoint_root, pin_utc, workspace
+from staffline.session import checkpoint_root, claim, pin_utc, track, workspace
 from staffline.sources import descriptors as D
 from staffline.sources import landed
 from staffline.tables import SPECS
@@ -85,7 +85,7 @@ class Targets:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_seq")
-            .parquet(self.path(table))
+            .parquet(claim(self.path(table)))
         )
 
     def append(self, table: str, rows: DataFrame, load_seq: int) -> None:
@@ -93,7 +93,7 @@ class Targets:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_SCHEMAS[table].fields]
         ).withColumn(
             "load_seq", F.lit(load_seq).cast("bigint")
-        ).write.mode("append").partitionBy("load_seq").parquet(self.path(table))
+        ).write.mode("append").partitionBy("load_seq").parquet(track(self.path(table)))
 
     def replace(self, table: str, rows: DataFrame, load_seq: int) -> None:
         """Make ``rows`` the whole content of partition ``load_seq``; a rerun replaces, never doubles."""
@@ -114,7 +114,7 @@ class Targets:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def record(self, decided: DataFrame) -> None:
-        decided.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path)
+        decided.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(track(self.ledger_path))
 
 
 def _exists(path: str) -> bool:
@@ -247,7 +247,7 @@ def bulk_load(
         lines = landed.read_table(spark, data_dir, LANDED_OF[t]).join(
             sized_broadcast(refused.filter(F.col("table_name") == t).select("source_file")), "source_file", "left_semi"
         )
-        lines.write.mode("overwrite").parquet(f"{targets.root}/quarantine/{t}")
+        lines.write.mode("overwrite").parquet(claim(f"{targets.root}/quarantine/{t}"))
     return targets, status
 
 
@@ -427,7 +427,7 @@ def incremental_load(
     if not _exists(mark_path):
         entries = _dated_hires_entries(spark, data_dir, None, watermark)
         run_entries(spark, data_dir, entries, targets)
-        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(mark_path)
+        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(claim(mark_path))
     return incremental_step(spark, data_dir, targets)
 
 
@@ -445,7 +445,7 @@ def incremental_step(spark: SparkSession, data_dir: str, targets: Targets) -> Da
     dated = entries.join(new, "seq", "left_semi").select(process_date_of(F.col("file")).alias("d"))
     newest = dated.agg(F.max("d")).first()[0]
     if newest is not None:
-        spark.createDataFrame([(newest.isoformat(),)], "watermark string").write.mode("overwrite").parquet(mark_path)
+        spark.createDataFrame([(newest.isoformat(),)], "watermark string").write.mode("overwrite").parquet(claim(mark_path))
     schema = T.StructType(TARGET_SCHEMAS["hired_employees"].fields + [T.StructField("load_seq", T.LongType())])
     appended = spark.read.schema(schema).parquet(targets.path("hired_employees")).join(
         new.withColumnRenamed("seq", "load_seq"), "load_seq", "left_semi"

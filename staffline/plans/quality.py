@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staffline.functions.instants import process_date_of
 from staffline.operators import checks, cleaning, lines
 from staffline.plans.sqltext import instant, with_base
-from staffline.session import pin_utc, workspace
+from staffline.session import claim, pin_utc, workspace
 from staffline.sources import landed
 
 
@@ -218,7 +218,7 @@ def quarantine_hires(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     target = (out_dir or workspace(spark, "quarantine")).rstrip("/") + "/quarantine_hires"
     flagged = _reasons(spark, data_dir).filter(F.size("reasons") > 0)
-    flagged.write.mode("overwrite").parquet(target)
+    flagged.write.mode("overwrite").parquet(claim(target))
     return spark.read.parquet(target).select("source_file", "line_no", "id", "reasons")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators import checks
 from staffline.plans.loading import TABLES, TARGET_SCHEMAS, Targets, bulk_targets
-from staffline.session import pin_utc, workspace
+from staffline.session import claim, pin_utc, workspace
 from staffline.sources import avro
 from staffline.tables import MAX_NAME, UnknownTable
 
@@ -69,9 +69,9 @@ def restore(targets: Targets, backup_root: str, table: str, label: str) -> DataF
     if bad.limit(1).count() > 0:
         raise BadSnapshot(f"snapshot {label} of {table} has NULL or repeated ids or long names")
     staging = f"{targets.root}/staging/{table}-{label}"
-    snap.withColumn("load_seq", F.lit(0).cast("bigint")).write.mode("overwrite").parquet(staging)
+    snap.withColumn("load_seq", F.lit(0).cast("bigint")).write.mode("overwrite").parquet(claim(staging))
     staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").partitionBy("load_seq").parquet(targets.path(table))
+    staged.write.mode("overwrite").partitionBy("load_seq").parquet(claim(targets.path(table)))
     return orphans(targets)
 
 

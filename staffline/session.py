@@ -16,6 +16,45 @@ from pyspark.sql import SparkSession
 
 _WORKSPACE_KEY = "spark.staffline.workspace"
 
+# Folders this process created; only they (and what lies below) may be overwritten.
+_CREATED: set[str] = set()
+
+
+class ForeignPath(RuntimeError):
+    """An existing path that this run did not create, so it is never overwritten."""
+
+
+def _norm(path: str) -> str:
+    return path.replace("file://", "").replace("file:", "").rstrip("/")
+
+
+def _local_exists(path: str) -> bool:
+    if "://" in path:
+        return True
+    return os.path.exists(path)
+
+
+def track(path: str) -> str:
+    """Note a path an append is about to create, so this run may replace it later."""
+    norm = _norm(path)
+    if "://" not in norm and not os.path.exists(norm):
+        _CREATED.add(norm)
+    return path
+
+
+def claim(path: str) -> str:
+    """Allow a write that replaces ``path``: it must be new or created by this run.
+
+    Overwriting deletes what a path held, so a path that exists and was not
+    created by this process is refused instead of replaced.
+    """
+    norm = _norm(path)
+    mine = norm in _CREATED or any(norm.startswith(c + "/") for c in _CREATED)
+    if not mine and _local_exists(norm):
+        raise ForeignPath(f"refusing to overwrite {path}: it was not created by this run")
+    _CREATED.add(norm)
+    return path
+
 
 def pin_utc(spark: SparkSession) -> None:
     """Make year, quarter and date boundaries follow UTC."""
@@ -39,6 +78,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a cluster run needs a shared folder"
         )
     local = tempfile.mkdtemp(prefix="staffline-ckpt-")
+    _CREATED.add(_norm(local))
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
@@ -56,6 +96,7 @@ def workspace(spark: SparkSession, name: str | None = None) -> str:
         spark.conf.set(_WORKSPACE_KEY, root)
     label = (name or "run") + "-" + uuid.uuid4().hex[:12]
     path = root.rstrip("/") + "/" + label
+    claim(path)
     if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+        os.makedirs(_norm(path), exist_ok=True)
     return path

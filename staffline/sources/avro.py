@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from staffline.session import claim
+
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # A snapshot label is a UTC time written yyyyMMdd_HHmmss.
@@ -38,7 +40,7 @@ def write_landed(df: DataFrame, path: str, overwrite: str = "static") -> None:
         .mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
         .partitionBy("process_date")
-        .save(path)
+        .save(claim(path))
     )
 
 
@@ -56,7 +58,7 @@ def snapshot_dir(root: str, table: str, label: str) -> str:
 def write_snapshot(df: DataFrame, root: str, table: str, label: str) -> str:
     """Write a full copy of ``df`` under one label, replacing only that label."""
     path = snapshot_dir(root, table, label)
-    df.write.format(AVRO).mode("overwrite").save(path)
+    df.write.format(AVRO).mode("overwrite").save(claim(path))
     return path
 
 

@@ -122,3 +122,17 @@ def test_diff_changes(spark):
     assert got == {(2, "changed"), (4, "added")}
     assert {(r.id, r.change) for r in S.diff(cur.filter("id != 1"), snap).collect()} == {(1, "removed"), (2, "changed"), (4, "added")}
     assert F is not None
+
+
+def test_overwrite_refuses_paths_this_run_did_not_create(spark, sf001, scratch):
+    import os
+    import tempfile
+
+    from staffline.session import ForeignPath
+
+    foreign = tempfile.mkdtemp(prefix="not-ours-")
+    with open(os.path.join(foreign, "keep.txt"), "w", encoding="utf-8") as fh:
+        fh.write("kept")
+    with pytest.raises(ForeignPath):
+        LD.land_csv(spark, sf001, output_path=foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
