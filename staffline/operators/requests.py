@@ -137,23 +137,38 @@ def apply_requests(
         F.max((F.size("violations") > 0).cast("int")).alias("bad_hire"),
         F.max(F.when(F.col("d_known").isNull() & (F.col("d") > base_d), F.col("d") - base_d)).alias("need_d"),
         F.max(F.when(F.col("j_known").isNull() & (F.col("j") > base_j), F.col("j") - base_j)).alias("need_j"),
-        F.max((F.col("d_known").isNull() & (F.col("d") <= base_d) | F.col("j_known").isNull() & (F.col("j") <= base_j)).cast("int")).alias("gap"),
+        F.max((F.col("d_known").isNull() & (F.col("d") <= base_d)).cast("int")).alias("gap_d"),
+        F.max((F.col("j_known").isNull() & (F.col("j") <= base_j)).cast("int")).alias("gap_j"),
+    )
+    per_dim = dims.groupBy("rseq").agg(
+        F.max(((F.col("kind") == "department") & ~name_ok(F.col("name"))).cast("int")).alias("bad_dep"),
+        F.max(((F.col("kind") == "job") & ~name_ok(F.col("name"))).cast("int")).alias("bad_job"),
+    )
+
+    def flag(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)) == 1
+
+    static_reasons = F.filter(
+        F.array(
+            F.when(F.col("n_dep") + F.col("n_job") + F.col("n_hire") > MAX_BATCH_ITEMS, F.lit("too_many_items")),
+            F.when(flag("bad_dep"), F.lit("invalid_department_name")),
+            F.when(flag("bad_job"), F.lit("invalid_job_name")),
+            F.when(flag("bad_hire"), F.lit("invalid_hire")),
+            F.when(flag("gap_d"), F.lit("unknown_department")),
+            F.when(flag("gap_j"), F.lit("unknown_job")),
+        ),
+        lambda r: r.isNotNull(),
     )
-    per_dim = dims.groupBy("rseq").agg(F.max((~name_ok(F.col("name"))).cast("int")).alias("bad_dim"))
     status = (
         reqs.join(per_hire, "rseq", "left")
         .join(per_dim, "rseq", "left")
         .select(
             "rseq", "request_id", "n_hire",
-            (
-                (F.col("n_dep") + F.col("n_job") + F.col("n_hire") <= MAX_BATCH_ITEMS)
-                & (F.coalesce(F.col("bad_hire"), F.lit(0)) == 0)
-                & (F.coalesce(F.col("bad_dim"), F.lit(0)) == 0)
-                & (F.coalesce(F.col("gap"), F.lit(0)) == 0)
-            ).alias("static_ok"),
+            static_reasons.alias("static_reasons"),
             F.coalesce(F.col("need_d"), F.lit(0)).alias("need_d"),
             F.coalesce(F.col("need_j"), F.lit(0)).alias("need_j"),
         )
+        .withColumn("static_ok", F.size("static_reasons") == 0)
         .checkpoint()
     )
 
@@ -243,7 +258,29 @@ def apply_requests(
             F.when(is_acc & (F.col("n_hire") > 0), F.col("first_hire_id")).cast("bigint").alias("first_hire_id"),
         )
     )
-    return {"outcomes": outcomes, "departments": added_d, "jobs": added_j, "hires": added_h}
+    late = (
+        dependent.join(accepted.select("rseq"), "rseq", "left_anti")
+        .join(_names_before(cand_d, accepted, dependent).withColumnRenamed("n", "n_d"), "rseq", "left")
+        .join(_names_before(cand_j, accepted, dependent).withColumnRenamed("n", "n_j"), "rseq", "left")
+        .select(
+            "rseq",
+            F.filter(
+                F.array(
+                    F.when(F.coalesce(F.col("n_d"), F.lit(0)) < F.col("need_d"), F.lit("unknown_department")),
+                    F.when(F.coalesce(F.col("n_j"), F.lit(0)) < F.col("need_j"), F.lit("unknown_job")),
+                ),
+                lambda r: r.isNotNull(),
+            ).alias("late_reasons"),
+        )
+    )
+    reasons = status.join(late, "rseq", "left").select(
+        "request_id",
+        "rseq",
+        F.when(F.col("static_ok"), F.coalesce(F.col("late_reasons"), F.array().cast("array<string>")))
+        .otherwise(F.col("static_reasons"))
+        .alias("reasons"),
+    )
+    return {"outcomes": outcomes, "departments": added_d, "jobs": added_j, "hires": added_h, "reasons": reasons}
 
 
 def _first_accepted(cand: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -207,6 +207,27 @@ def apply_insert_requests(spark: SparkSession, data_dir: str, root: str | None =
     return spark.read.parquet(path)
 
 
+def insert_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each insert request is rejected when all requests apply in arrival order.
+
+    One row per distinct request with the rules it breaks, in this order:
+    too_many_items, invalid_department_name, invalid_job_name, invalid_hire,
+    unknown_department, unknown_job; accepted requests have none. A reference
+    is unknown when no department or job has that id once the request's own
+    additions (and those of earlier accepted requests) are in place.
+    """
+    pin_utc(spark)
+    targets = bulk_targets(spark, data_dir, workspace(spark, "rejections"))
+    result = requests.apply_requests(
+        landed.insert_requests(spark, data_dir),
+        targets.read("departments"),
+        targets.read("jobs"),
+        targets.read("hired_employees").select("id"),
+    )
+    outcomes = result["outcomes"].select("request_id", "outcome")
+    return outcomes.join(result["reasons"].select("request_id", "reasons"), "request_id")
+
+
 def insert_batch(spark: SparkSession, data_dir: str, request_id: int | None = None, root: str | None = None) -> DataFrame:
     """Insert one request all-or-nothing and return the rows it added, by kind.
 

@@ -96,3 +96,39 @@ def test_insert_batch_returns_added_rows(spark, sf001, scratch):
     out = I.insert_batch(spark, sf001, root=scratch)
     kinds = {r.kind for r in out.collect()}
     assert kinds <= {"department", "job", "hire"}
+
+
+def test_rejection_reasons_agree_with_outcomes(spark, sf01):
+    rows = I.insert_rejection_reasons(spark, sf01).collect()
+    assert rows
+    for r in rows:
+        assert (r.outcome == "accepted") == (len(r.reasons) == 0)
+    seen = {x for r in rows for x in r.reasons}
+    assert seen <= {"too_many_items", "invalid_department_name", "invalid_job_name", "invalid_hire", "unknown_department", "unknown_job"}
+    assert "too_many_items" in seen and "invalid_hire" in seen
+
+
+def test_rejection_reason_for_late_reference(spark):
+    import datetime as dt
+
+    from staffline.operators import requests as RQ2
+
+    # Made-up requests: the second references department 5, which only a later request would create.
+    schema = (
+        "request_id bigint, received_at timestamp, departments array<struct<id int, department string>>, "
+        "jobs array<struct<id int, job string>>, hired_employees array<struct<id bigint, name string, datetime string, department_id int, job_id int>>"
+    )
+    t = dt.datetime(2024, 1, 1)
+    reqs = spark.createDataFrame(
+        [
+            (1, t, [(None, "IT")], [], []),
+            (2, t + dt.timedelta(seconds=1), [], [], [(None, "Ana", "2024-01-01T00:00:00Z", 5, 1)]),
+            (3, t + dt.timedelta(seconds=2), [(None, "HR")], [], []),
+        ],
+        schema,
+    )
+    deps = spark.createDataFrame([(1, "Sales"), (2, "Legal"), (3, "Ops")], "id bigint, department string")
+    jobs = spark.createDataFrame([(1, "Analyst")], "id bigint, job string")
+    out = RQ2.apply_requests(reqs, deps, jobs, spark.createDataFrame([], "id bigint"))
+    got = {r.request_id: list(r.reasons) for r in out["reasons"].collect()}
+    assert got == {1: [], 2: ["unknown_department"], 3: []}
