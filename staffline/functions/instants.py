@@ -27,26 +27,24 @@ PATH_DATE_PATTERN = r"(?:^|/)(\d{4}-\d{2}-\d{2})(?:/|$)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-# Parse format of the normalised text: T separator, optional fraction, explicit offset.
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-
 _EPOCH = "1970-01-01 00:00:00"
 
 
 def parse_instant(text: Column | str) -> Column:
     """UTC wall time of an ISO-8601 instant text, or NULL when it does not parse.
 
-    The text must match the accepted syntax exactly; it is then normalised
-    (``T`` separator, ``Z`` when no offset is given) and parsed with a strict
-    pattern, which rejects impossible dates and times. The instant is turned
-    into UTC wall time through epoch microseconds, so the result does not
+    The text must match the accepted syntax exactly. It is then normalised
+    (``T`` separator, ``Z`` appended when no offset is given) and cast to a
+    timestamp, which rejects impossible dates, times and offsets. The instant
+    becomes UTC wall time through epoch microseconds, so the result does not
     depend on the session time zone.
     """
     if isinstance(text, str):
         text = F.col(text)
-    canon = F.regexp_replace(text, " ", "T")
-    canon = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), canon).otherwise(F.concat(canon, F.lit("Z")))
-    instant = F.try_to_timestamp(canon, F.lit(_CANONICAL_FORMAT))
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    canon = F.translate(text, " ", "T")
+    canon = F.when(has_offset, canon).otherwise(F.concat(canon, F.lit("Z")))
+    instant = canon.try_cast("timestamp")
     wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
     return F.when(text.rlike(INSTANT_PATTERN), wall).cast("timestamp_ntz")
 
