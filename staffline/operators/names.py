@@ -57,31 +57,38 @@ def _deletions(word: F.Column) -> F.Column:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest member label per node of an undirected graph given as (src, dst) string edges.
 
-    Label propagation: every round each node takes the smallest label among
-    itself and its neighbours, until no label changes; the number of rounds
-    is the graph's diameter. Lineage is cut with a reliable checkpoint every
-    few rounds.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then the label of its label (pointer jumping), so labels
+    spread along paths in a number of rounds that grows with the logarithm
+    of the path length. The edge list is checkpointed once and every round's
+    labels are checkpointed, so plans stay short and a lost executor
+    recomputes one round at most.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
     checkpoint_root(edges.sparkSession)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    round_no = 0
+    both = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
-        round_no += 1
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        spread = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.min("label").alias("nl"))
+        stepped = labels.join(spread, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if round_no % 4 == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
+        target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jl"))
+        jumped = stepped.join(target, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
-        labels = new
+        labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def name_clusters(kinds: dict[str, DataFrame]) -> DataFrame:
