@@ -22,13 +22,17 @@ def number_rows(df: DataFrame, order: list[str], name: str = "seq", partitions:
     """Attach ``name`` = 1..n following ``order``, which must be unique per row.
 
     The numbering is checkpointed to the shared checkpoint folder, so a lost
-    executor cannot renumber rows when stages are recomputed.
+    executor cannot renumber rows when stages are recomputed. Without an
+    explicit ``partitions`` the range shuffle may be coalesced by AQE; that
+    keeps ranges adjacent and in order, and each partition is sorted after
+    the shuffle, so the numbering is the same.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+    ranged = (
+        df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ).sortWithinPartitions(*cols)
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     ).checkpoint(eager=True)

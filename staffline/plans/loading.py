@@ -358,15 +358,16 @@ def manifest_status(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 def resume_historical_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A historical-load run stopped after its first commit and restarted to the end.
 
-    Entries are committed one at a time; the first run stops after one commit,
-    and the restart skips the finished entries recorded in the ledger.
+    The first run commits entries one at a time and stops after one commit;
+    the restart skips the finished entries recorded in the ledger and commits
+    the rest together.
     """
     root = root or workspace(spark, "resumed-load")
     try:
         load_historical_many(spark, data_dir, root, commit_every=1, stop_after_commits=1)
     except Interrupted:
         pass
-    return load_historical_many(spark, data_dir, root, commit_every=1)
+    return load_historical_many(spark, data_dir, root)
 
 
 def load_historical(

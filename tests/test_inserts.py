@@ -132,3 +132,19 @@ def test_rejection_reason_for_late_reference(spark):
     out = RQ2.apply_requests(reqs, deps, jobs, spark.createDataFrame([], "id bigint"))
     got = {r.request_id: list(r.reasons) for r in out["reasons"].collect()}
     assert got == {1: [], 2: ["unknown_department"], 3: []}
+
+
+def test_numbering_does_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from staffline.operators.sequence import number_rows, prefix_sum
+
+    # Made-up keys with ties broken by a second column, spread over many input partitions.
+    df = spark.range(0, 5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b")).repartition(13)
+    want = [(a, b) for a, b in sorted((i % 97, i) for i in range(5000))]
+    for parts in (None, 1, 7, 64):
+        got = number_rows(df, ["a", "b"], "k", partitions=parts).orderBy("k").collect()
+        assert [(r.a, r.b) for r in got] == want
+        assert [r.k for r in got] == list(range(1, 5001))
+    sums = prefix_sum(spark.range(1, 1001).withColumnRenamed("id", "s"), "s", "s", block=37).orderBy("s").collect()
+    assert [r.cum for r in sums] == [n * (n + 1) // 2 for n in range(1, 1001)]
