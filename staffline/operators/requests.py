@@ -172,20 +172,15 @@ def apply_requests(
         .checkpoint()
     )
 
-    existing_d = departments.select(F.col("department").alias("name"))
-    existing_j = jobs.select(F.col("job").alias("name"))
-    cand_d = (
-        dims.filter(F.col("kind") == "department")
-        .join(status.filter("static_ok").select("rseq"), "rseq", "left_semi")
-        .join(existing_d.distinct(), "name", "left_anti")
-        .groupBy("rseq", "name").agg(F.min("pos").alias("pos"))
-        .checkpoint()
+    existing = (
+        departments.select(F.lit("department").alias("kind"), F.col("department").alias("name"))
+        .unionByName(jobs.select(F.lit("job").alias("kind"), F.col("job").alias("name")))
+        .distinct()
     )
-    cand_j = (
-        dims.filter(F.col("kind") == "job")
-        .join(status.filter("static_ok").select("rseq"), "rseq", "left_semi")
-        .join(existing_j.distinct(), "name", "left_anti")
-        .groupBy("rseq", "name").agg(F.min("pos").alias("pos"))
+    cand = (
+        dims.join(status.filter("static_ok").select("rseq"), "rseq", "left_semi")
+        .join(existing, ["kind", "name"], "left_anti")
+        .groupBy("kind", "rseq", "name").agg(F.min("pos").alias("pos"))
         .checkpoint()
     )
 
@@ -197,11 +192,8 @@ def apply_requests(
         accepted = accepted.checkpoint()
         count = accepted.count()
         while True:
-            n_d = _names_before(cand_d, accepted, dependent)
-            n_j = _names_before(cand_j, accepted, dependent)
             ok = (
-                dependent.join(n_d.withColumnRenamed("n", "n_d"), "rseq", "left")
-                .join(n_j.withColumnRenamed("n", "n_j"), "rseq", "left")
+                dependent.join(_names_before(cand, accepted, dependent), "rseq", "left")
                 .filter(
                     (F.coalesce(F.col("n_d"), F.lit(0)) >= F.col("need_d"))
                     & (F.coalesce(F.col("n_j"), F.lit(0)) >= F.col("need_j"))
@@ -216,8 +208,9 @@ def apply_requests(
             count = new_count
 
     accepted = accepted.withColumn("accepted", F.lit(True)).checkpoint()
-    new_d = _first_accepted(cand_d, accepted)
-    new_j = _first_accepted(cand_j, accepted)
+    firsts_all = _first_accepted(cand, accepted)
+    new_d = firsts_all.filter(F.col("kind") == "department")
+    new_j = firsts_all.filter(F.col("kind") == "job")
     added_d = number_after(new_d, ["rseq", "pos"], base_d).select(
         F.col("id"), F.col("name").alias("department"), "rseq"
     ).checkpoint()
@@ -260,8 +253,7 @@ def apply_requests(
     )
     late = (
         dependent.join(accepted.select("rseq"), "rseq", "left_anti")
-        .join(_names_before(cand_d, accepted, dependent).withColumnRenamed("n", "n_d"), "rseq", "left")
-        .join(_names_before(cand_j, accepted, dependent).withColumnRenamed("n", "n_j"), "rseq", "left")
+        .join(_names_before(cand, accepted, dependent), "rseq", "left")
         .select(
             "rseq",
             F.filter(
@@ -284,30 +276,42 @@ def apply_requests(
 
 
 def _first_accepted(cand: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per new name, its first (request, position) among accepted requests."""
+    """Per (kind, new name), its first (request, position) among accepted requests."""
     return (
         cand.join(accepted.select("rseq"), "rseq", "left_semi")
-        .groupBy("name")
+        .groupBy("kind", "name")
         .agg(F.min(F.struct("rseq", "pos")).alias("f"))
-        .select("name", F.col("f.rseq").alias("rseq"), F.col("f.pos").alias("pos"))
+        .select("kind", "name", F.col("f.rseq").alias("rseq"), F.col("f.pos").alias("pos"))
     )
 
 
 def _names_before(cand: DataFrame, accepted: DataFrame, dependent: DataFrame) -> DataFrame:
-    """N(r) for each dependent request r: distinct new names of accepted requests before r, plus r's own."""
-    first = _first_accepted(cand, accepted).select("name", F.col("rseq").alias("g"))
-    per_g = first.groupBy(F.col("g").alias("rseq")).agg(F.count(F.lit(1)).alias("c"))
-    points = per_g.unionByName(dependent.select("rseq", F.lit(0).cast("bigint").alias("c"))).groupBy("rseq").agg(
-        F.sum("c").alias("c")
+    """(rseq, n_d, n_j) for each dependent request r.
+
+    N(r) per kind: distinct new names whose first accepted occurrence is
+    before r, plus r's own new names not added earlier. Both kinds are
+    counted in one pass, with prefix sums kept apart by kind.
+    """
+    kinds = F.explode(F.array(F.lit("department"), F.lit("job"))).alias("kind")
+    first = _first_accepted(cand, accepted).select("kind", "name", F.col("rseq").alias("g"))
+    per_g = first.groupBy("kind", F.col("g").alias("rseq")).agg(F.count(F.lit(1)).alias("c"))
+    points = per_g.unionByName(dependent.select("rseq", kinds).withColumn("c", F.lit(0).cast("bigint"))).groupBy(
+        "kind", "rseq"
+    ).agg(F.sum("c").alias("c"))
+    before = prefix_sum(points, "rseq", "c", "cum", by=("kind",)).select(
+        "kind", "rseq", (F.col("cum") - F.col("c")).alias("a")
     )
-    before = prefix_sum(points, "rseq", "c", "cum").select("rseq", (F.col("cum") - F.col("c")).alias("a"))
-    own = cand.join(dependent.select("rseq"), "rseq", "left_semi").join(first, "name", "left")
-    own_new = own.filter(F.col("g").isNull() | (F.col("g") >= F.col("rseq"))).groupBy("rseq").agg(
+    own = cand.join(dependent.select("rseq"), "rseq", "left_semi").join(first, ["kind", "name"], "left")
+    own_new = own.filter(F.col("g").isNull() | (F.col("g") >= F.col("rseq"))).groupBy("kind", "rseq").agg(
         F.count(F.lit(1)).alias("b")
     )
-    return (
-        dependent.select("rseq")
-        .join(before, "rseq", "left")
-        .join(own_new, "rseq", "left")
-        .select("rseq", (F.coalesce("a", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("n"))
+    n = (
+        dependent.select("rseq", kinds)
+        .join(before, ["kind", "rseq"], "left")
+        .join(own_new, ["kind", "rseq"], "left")
+        .select("kind", "rseq", (F.coalesce("a", F.lit(0)) + F.coalesce("b", F.lit(0))).alias("n"))
+    )
+    return n.groupBy("rseq").agg(
+        F.sum(F.when(F.col("kind") == "department", F.col("n")).otherwise(0)).alias("n_d"),
+        F.sum(F.when(F.col("kind") == "job", F.col("n")).otherwise(0)).alias("n_j"),
     )

@@ -46,22 +46,32 @@ def number_rows(df: DataFrame, order: list[str], name: str = "seq", partitions:
     )
 
 
-def prefix_sum(df: DataFrame, seq: str, value: Column | str, name: str = "cum", block: int = PREFIX_BLOCK) -> DataFrame:
-    """Inclusive running total of ``value`` over the integer column ``seq``.
+def prefix_sum(
+    df: DataFrame,
+    seq: str,
+    value: Column | str,
+    name: str = "cum",
+    block: int = PREFIX_BLOCK,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Inclusive running total of ``value`` over the integer column ``seq``, per group ``by``.
 
     Blocks of ``block`` consecutive seq values are summed in their own tasks;
-    block totals (one row per block) are accumulated and broadcast back.
+    block totals (one row per group and block) are accumulated and broadcast
+    back.
     """
     v = F.col(value) if isinstance(value, str) else value
+    keys = list(by)
     keyed = df.withColumn("_v", v.cast("bigint")).withColumn(
         "_blk", F.floor((F.col(seq) - 1) / F.lit(block)).cast("bigint")
     )
-    totals = keyed.groupBy("_blk").agg(F.sum("_v").alias("_t"))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = keyed.groupBy(*keys, "_blk").agg(F.sum("_v").alias("_t"))
+    order = Window.partitionBy(*keys) if keys else Window
+    before = order.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        keyed.join(F.broadcast(offsets), "_blk")
+        keyed.join(F.broadcast(offsets), [*keys, "_blk"])
         .withColumn(name, (F.col("_off") + F.sum("_v").over(inside)).cast("bigint"))
         .drop("_v", "_blk", "_off")
     )
