@@ -110,7 +110,8 @@ def apply_requests(
 
     ``departments`` (id, department), ``jobs`` (id, job) and ``hires`` (id)
     are the tables before the first request. Returns ``outcomes`` (one row per
-    request) and the rows to add: ``departments``, ``jobs``, ``hires``.
+    request), ``reasons`` (the rules each request breaks) and the rows to
+    add: ``departments``, ``jobs``, ``hires``.
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
@@ -126,6 +127,8 @@ def apply_requests(
     )
     keys = reqs.select("request_id", "rseq")
 
+    # Rules a request breaks on its own, and how far past the current largest
+    # department or job id its hires reach.
     dims = dimension_items(requests).join(keys, "request_id")
     hire = hire_items(requests).join(keys, "request_id")
 
@@ -172,6 +175,7 @@ def apply_requests(
         .checkpoint()
     )
 
+    # Names that a request would add if accepted (not yet in the tables).
     existing = (
         departments.select(F.lit("department").alias("kind"), F.col("department").alias("name"))
         .unionByName(jobs.select(F.lit("job").alias("kind"), F.col("job").alias("name")))
@@ -184,6 +188,8 @@ def apply_requests(
         .checkpoint()
     )
 
+    # Requests whose hires need ids that earlier requests may create: accept
+    # what the names added so far allow, and repeat until nothing changes.
     dependent = status.filter(F.col("static_ok") & ((F.col("need_d") > 0) | (F.col("need_j") > 0))).select(
         "rseq", "need_d", "need_j"
     ).checkpoint()
@@ -207,6 +213,7 @@ def apply_requests(
                 break
             count = new_count
 
+    # Ids of added rows: new names in first-occurrence order, hires by prefix sums.
     accepted = accepted.withColumn("accepted", F.lit(True)).checkpoint()
     firsts_all = _first_accepted(cand, accepted)
     new_d = firsts_all.filter(F.col("kind") == "department")
