@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.functions.instants import process_date_of
+from staffline.operators.joins import sized_broadcast
 from staffline.operators.lines import with_audit
 from staffline.plans.manifests import FILE_FIELDS
 from staffline.session import pin_utc, workspace
@@ -109,26 +110,58 @@ def land_csv(
 def land_many(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run landing for every landing manifest entry in (manifest_id, ord) order; one status per entry.
 
-    Output paths are taken relative to ``root``. A failed entry writes
-    nothing and later entries still run. Entries are control rows (one per
-    file), so they are walked on the driver while every write is a Spark job.
+    Every entry is checked in one set-based pass (arguments, file, descriptor);
+    the entries that pass are then landed one after another, each rewriting
+    its output path (taken relative to ``root``), so on a shared path the last
+    one wins. Entries are control rows (one per file), walked on the driver,
+    while each landing write is a Spark job. A failed entry writes nothing.
     """
     pin_utc(spark)
     root = (root or workspace(spark, "land-many")).rstrip("/")
+    req = landed.landing_requests(spark, data_dir).dropDuplicates(["manifest_id", "ord"])
+    files = None
+    for table in ("landed_hires", "landed_departments", "landed_jobs"):
+        part = landed.read_table(spark, data_dir, table).select(
+            F.col("source_file").alias("input_path"), F.lit(table).alias("landed_table")
+        ).distinct()
+        files = part if files is None else files.unionByName(part)
+    files = files.groupBy("input_path").agg(F.min("landed_table").alias("landed_table"))
+    checks = D.validate(landed.schema_descriptors(spark, data_dir)).select("schema_path", "valid", "error")
+
+    def empty(c: str):
+        return F.col(c).isNull() | (F.col(c) == "")
+
+    message = (
+        F.when(
+            empty("input_path") | empty("output_path") | empty("schema_path") | empty("process_date"),
+            F.lit("empty argument"),
+        )
+        .when(F.col("landed_table").isNull(), F.concat(F.lit("file not found: "), F.col("input_path")))
+        .when(F.col("valid").isNull(), F.concat(F.lit("no descriptor at "), F.col("schema_path")))
+        .when(~F.col("valid"), F.concat(F.lit("invalid descriptor: "), F.col("error")))
+    )
     entries = (
-        landed.landing_requests(spark, data_dir)
-        .dropDuplicates(["manifest_id", "ord"])
+        req.join(sized_broadcast(files), "input_path", "left")
+        .join(sized_broadcast(checks), "schema_path", "left")
+        .select("manifest_id", "ord", "input_path", "output_path", "schema_path", "process_date", "landed_table", message.alias("message"))
         .orderBy("manifest_id", "ord")
         .collect()
     )
+    descriptors = {
+        r["schema_path"]: r["fields"]
+        for r in landed.schema_descriptors(spark, data_dir).select("schema_path", "fields").collect()
+    }
     status = []
     for e in entries:
-        try:
-            out = root + "/" + e["output_path"] if e["output_path"] else ""
-            land_file(spark, data_dir, e["input_path"], out, e["schema_path"], e["process_date"])
-            status.append((e["manifest_id"], e["ord"], "success", e["output_path"], None))
-        except LandingError as exc:
-            status.append((e["manifest_id"], e["ord"], "error", e["input_path"], str(exc) or "landing failed"))
+        if e["message"] is not None:
+            status.append((e["manifest_id"], e["ord"], "error", e["input_path"], e["message"]))
+            continue
+        fields = [D.Field(f["name"], f["type"], bool(f["nullable"])) for f in descriptors[e["schema_path"]]]
+        table = e["landed_table"]
+        rows = landed.read_table(spark, data_dir, table).filter(F.col("source_file") == e["input_path"])
+        bound = with_audit(D.bind(rows, FILE_FIELDS[table], fields), e["process_date"])
+        avro.write_landed(bound, root + "/" + e["output_path"])
+        status.append((e["manifest_id"], e["ord"], "success", e["output_path"], None))
     return spark.createDataFrame(
         status, "manifest_id bigint, ord int, status string, file string, message string"
     )
