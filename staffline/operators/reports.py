@@ -53,10 +53,19 @@ def star_join(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> Data
     )
 
 
-def hires_by_quarter(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
-    """Per (department, job) name pair, hires of ``year`` in each quarter, sorted by names."""
+def hires_by_quarter(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int, collation: str | None = None
+) -> DataFrame:
+    """Per (department, job) name pair, hires of ``year`` in each quarter, sorted by names.
+
+    Names sort by code point unless a Spark collation (for example
+    ``UNICODE`` or ``UTF8_LCASE``) is given; grouping stays exact either way.
+    """
     named = with_names(hires_in_year(hires, year), departments, jobs)
-    return quarter_counts(named, ["department", "job"]).orderBy("department", "job")
+    counts = quarter_counts(named, ["department", "job"])
+    if collation is None:
+        return counts.orderBy("department", "job")
+    return counts.orderBy(F.collate("department", collation), F.collate("job", collation))
 
 
 def hires_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

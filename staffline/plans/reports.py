@@ -69,10 +69,12 @@ FROM hires h JOIN dept_names d ON h.department_id = d.id JOIN job_names j ON h.j
 )
 
 
-def hires_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def hires_by_quarter(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, collation: str | None = None
+) -> DataFrame:
     """Hires of ``year`` per department and job name, split by quarter, sorted by names."""
     return reports.hires_by_quarter(
-        _hires(spark, data_dir), _departments(spark, data_dir), _jobs(spark, data_dir), year
+        _hires(spark, data_dir), _departments(spark, data_dir), _jobs(spark, data_dir), year, collation
     )
 
 

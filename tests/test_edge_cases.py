@@ -167,3 +167,17 @@ def test_duplicate_key_detected_in_error_chain():
     except ValueError as outer:
         assert _chain_mentions(outer, "23505")
     assert not _chain_mentions(ValueError("connection refused"), "23505")
+
+
+def test_hires_by_quarter_collation_changes_only_the_order(spark, hand_made):
+    hires, depts, jobs = hand_made
+    # Made-up lower-case department to show a case-insensitive order.
+    depts = depts.unionByName(spark.createDataFrame([(6, "legal ops")], "id bigint, department string"))
+    extra = spark.createDataFrame(
+        [(13, "Mo", dt.datetime(2021, 2, 1), 6, 1)], "id bigint, name string, datetime timestamp_ntz, department_id bigint, job_id bigint"
+    )
+    clean = _clean(hires).unionByName(extra)
+    binary = [r.department for r in reports.hires_by_quarter(clean, depts, jobs, 2021).collect()]
+    folded = [r.department for r in reports.hires_by_quarter(clean, depts, jobs, 2021, "UTF8_LCASE").collect()]
+    assert binary == ["Legal", "Sales", "Sales", "Support", "legal ops"]
+    assert folded == ["Legal", "legal ops", "Sales", "Sales", "Support"]
