@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.functions.instants import process_date_of
+from staffline.functions.instants import parse_instant, process_date_of
 from staffline.operators import loads
 from staffline.operators.cleaning import hire_is_clean
 from staffline.operators.joins import sized_broadcast
@@ -131,8 +131,6 @@ def cleaned_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     df = landed.read_table(spark, data_dir, LANDED_OF[table])
     name = NAME_OF[table]
     if table == "hired_employees":
-        from staffline.functions.instants import parse_instant
-
         bound = df.select(
             "source_file",
             F.col("id").cast("bigint").alias("id"),
