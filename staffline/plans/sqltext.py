@@ -1,4 +1,4 @@
-"""Shared text of the reference SQL (DuckDB dialect) that tests compare jobs with.
+"""Shared text of the expected-result SQL (DuckDB dialect) that tests compare jobs with.
 
 The SQL restates each job's result over the raw tables registered as views
 under their own names, independently of the Spark code.

@@ -1,4 +1,4 @@
-"""Insert-request jobs against reference SQL and a plain request-by-request application."""
+"""Insert-request jobs against expected-result SQL and a plain request-by-request application."""
 
 from __future__ import annotations
 

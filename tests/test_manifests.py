@@ -1,4 +1,4 @@
-"""Descriptor and manifest checks against reference SQL and hand-made inputs."""
+"""Descriptor and manifest checks against expected-result SQL and hand-made inputs."""
 
 from __future__ import annotations
 

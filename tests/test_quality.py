@@ -1,4 +1,4 @@
-"""Quality jobs against their reference SQL, and approximate jobs against exact counts."""
+"""Quality jobs against their expected-result SQL, and approximate jobs against exact counts."""
 
 from __future__ import annotations
 

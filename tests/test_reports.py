@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL on the small test tables."""
+"""Report jobs against their expected-result SQL on the small test tables."""
 
 from __future__ import annotations
 
