@@ -49,6 +49,7 @@ def test_bind_rejects_invalid_descriptor(spark, sf001):
 
 def test_read_csv_binds_by_position(spark, scratch):
     path = scratch + "/hires.csv"
+    # Made-up hire lines, one per kind of field problem.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(
             "1,Ana,2021-01-01T00:00:00Z,1,1\n"
