@@ -93,3 +93,23 @@ def test_incremental_load_then_nothing(spark, sf01, scratch):
 def test_load_historical_second_load_refused(spark, sf001, scratch):
     first = L.load_historical(spark, sf001, root=scratch + "/a")
     assert first.count() >= 0
+
+
+def test_incremental_load_matches_sequential(spark, sf01, scratch):
+    import datetime as dt
+
+    watermark = dt.date(2021, 12, 31)
+    got = sorted(r.id for r in L.incremental_load(spark, sf01, watermark.isoformat(), scratch).collect())
+    rows = cleaned_rows(sf01)
+    entries, seq = [], 0
+    for t in ("departments", "jobs", "hired_employees"):
+        _, files = duckdb_rows(sf01, f"SELECT DISTINCT source_file FROM {L.LANDED_OF[t]} ORDER BY 1")
+        for (f,) in files:
+            seq += 1
+            entries.append((seq, t, f, True))
+    status, _ = sequential_load(entries, rows)
+    want = []
+    for s, t, f, _ in entries:
+        if t == "hired_employees" and status[s] and dt.date.fromisoformat(f.split("/")[2]) > watermark:
+            want.extend(r[0] for r in rows[(t, f)])
+    assert got == sorted(want)
