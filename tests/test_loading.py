@@ -90,9 +90,19 @@ def test_incremental_load_then_nothing(spark, sf01, scratch):
     assert again.count() == 0
 
 
-def test_load_historical_second_load_refused(spark, sf001, scratch):
-    first = L.load_historical(spark, sf001, root=scratch + "/a")
-    assert first.count() >= 0
+def test_load_historical_matches_sequential(spark, sf01, scratch):
+    got = sorted(r.id for r in L.load_historical(spark, sf01, root=scratch + "/a").collect())
+    rows = cleaned_rows(sf01)
+    entries, seq = [], 0
+    for t in ("departments", "jobs"):
+        _, files = duckdb_rows(sf01, f"SELECT DISTINCT source_file FROM {L.LANDED_OF[t]} ORDER BY 1")
+        for (f,) in files:
+            seq += 1
+            entries.append((seq, t, f, True))
+    first = duckdb_rows(sf01, "SELECT min(source_file) FROM landed_hires")[1][0][0]
+    entries.append((seq + 1, "hired_employees", first, True))
+    status, tables = sequential_load(entries, rows)
+    assert got == sorted(r[0] for r in tables["hired_employees"])
 
 
 def test_incremental_load_matches_sequential(spark, sf01, scratch):
