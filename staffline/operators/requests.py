@@ -94,6 +94,28 @@ def number_after(df: DataFrame, order: list[str], base: int, name: str = "id") -
     return number_rows(df, order, "_k").withColumn(name, (F.col("_k") + F.lit(base)).cast("bigint")).drop("_k")
 
 
+def merge_names(target: DataFrame, requests: DataFrame, kind: str, column: str) -> DataFrame:
+    """Upsert the new names of all requests into a dimension table (id, ``column``).
+
+    Known names keep their rows; each new valid name, in first-occurrence
+    order, gets the next id after the table's largest. Merging the result
+    again adds nothing.
+    """
+    base = id_base(target)
+    items = dimension_items(requests).filter(F.col("kind") == kind)
+    new = first_new_names(items, target.select(F.col(column).alias("name")))
+    order = new.select(
+        "name",
+        F.col("first_order.received_at").alias("_o1"),
+        F.col("first_order.request_id").alias("_o2"),
+        F.col("first_order.pos").alias("_o3"),
+    )
+    numbered = number_after(order, ["_o1", "_o2", "_o3"], base)
+    return target.select(F.col("id").cast("int").alias("id"), column).unionByName(
+        numbered.select(F.col("id").cast("int").alias("id"), F.col("name").alias(column))
+    )
+
+
 def id_base(table: DataFrame) -> int:
     """Largest id of a table, or 1 when it has none (so the first new id is 2)."""
     top = table.agg(F.max(F.col("id").cast("bigint"))).first()[0]

@@ -85,17 +85,7 @@ NEW_JOBS_SQL = _new_names_sql("job", "jobs", "landed_jobs", "job")
 
 def _merge(spark: SparkSession, data_dir: str, kind: str, column: str, landed_dim: DataFrame, out_dir: str | None) -> DataFrame:
     target = cleaning.first_names(landed_dim, column)
-    base = requests.id_base(target)
-    items = requests.dimension_items(landed.insert_requests(spark, data_dir)).filter(F.col("kind") == kind)
-    new = requests.first_new_names(items, target.select(F.col(column).alias("name")))
-    numbered = requests.number_after(
-        new.select("name", F.col("first_order.received_at").alias("o1"), F.col("first_order.request_id").alias("o2"), F.col("first_order.pos").alias("o3")),
-        ["o1", "o2", "o3"],
-        base,
-    )
-    merged = target.select(F.col("id").cast("int").alias("id"), column).unionByName(
-        numbered.select(F.col("id").cast("int").alias("id"), F.col("name").alias(column))
-    )
+    merged = requests.merge_names(target, landed.insert_requests(spark, data_dir), kind, column)
     path = (out_dir or workspace(spark, "merge-" + kind)).rstrip("/") + "/" + kind + "s"
     merged.write.mode("overwrite").parquet(claim(path))
     return spark.read.parquet(path)

@@ -148,3 +148,19 @@ def test_numbering_does_not_depend_on_partitioning(spark):
         assert [r.k for r in got] == list(range(1, 5001))
     sums = prefix_sum(spark.range(1, 1001).withColumnRenamed("id", "s"), "s", "s", block=37).orderBy("s").collect()
     assert [r.cum for r in sums] == [n * (n + 1) // 2 for n in range(1, 1001)]
+
+
+def test_merge_is_idempotent(spark, sf001):
+    from staffline.operators import cleaning
+    from staffline.operators import requests as RQ3
+    from staffline.sources import landed
+
+    target = cleaning.first_names(landed.landed_departments(spark, sf001), "department")
+    reqs = landed.insert_requests(spark, sf001)
+    once = RQ3.merge_names(target, reqs, "department", "department").cache()
+    twice = RQ3.merge_names(once, reqs, "department", "department")
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert once.count() > target.count()
+    added = once.join(target.select("id"), "id", "left_anti")
+    assert added.select("department").distinct().count() == added.count()
+    assert added.join(target.select("department"), "department", "left_semi").count() == 0
