@@ -40,6 +40,11 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="staffline-test-")

@@ -164,3 +164,7 @@ def test_merge_is_idempotent(spark, sf001):
     added = once.join(target.select("id"), "id", "left_anti")
     assert added.select("department").distinct().count() == added.count()
     assert added.join(target.select("department"), "department", "left_semi").count() == 0
+
+
+def test_apply_insert_requests_on_odd_tables(spark, odd, scratch):
+    test_apply_insert_requests_matches_sequential(spark, odd, scratch)

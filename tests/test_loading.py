@@ -123,3 +123,8 @@ def test_incremental_load_matches_sequential(spark, sf01, scratch):
         if t == "hired_employees" and status[s] and dt.date.fromisoformat(f.split("/")[2]) > watermark:
             want.extend(r[0] for r in rows[(t, f)])
     assert got == sorted(want)
+
+
+def test_bulk_and_manifest_loads_on_odd_tables(spark, odd, scratch):
+    test_bulk_load_all_matches_sequential(spark, odd, scratch + "/bulk")
+    test_load_historical_many_matches_sequential(spark, odd, scratch + "/many")
