@@ -9,7 +9,6 @@ restarted run skips them. Decisions come from :mod:`staffline.operators.loads`.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from staffline.operators import loads
 from staffline.operators.cleaning import hire_is_clean
 from staffline.operators.joins import sized_broadcast
 from staffline.operators.sequence import number_rows
-from staffline.session import checkpoint_root, claim, pin_utc, track, workspace
+from staffline.session import checkpoint_root, claim, path_exists, pin_utc, track, workspace
 from staffline.sources import descriptors as D
 from staffline.sources import landed
 from staffline.tables import SPECS
@@ -118,9 +117,7 @@ class Targets:
 
 
 def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file:", ""))
+    return path_exists(path)
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

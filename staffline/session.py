@@ -28,17 +28,27 @@ def _norm(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
 
-def _local_exists(path: str) -> bool:
-    if "://" in path:
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, on the local disk or any Spark file system."""
+    norm = _norm(path)
+    if "://" not in norm:
+        return os.path.exists(norm)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return True
+    try:
+        spark.read.format("binaryFile").load(path)
         return True
-    return os.path.exists(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
 
 
 def track(path: str) -> str:
     """Note a path an append is about to create, so this run may replace it later."""
-    norm = _norm(path)
-    if "://" not in norm and not os.path.exists(norm):
-        _CREATED.add(norm)
+    if not path_exists(path):
+        _CREATED.add(_norm(path))
     return path
 
 
@@ -50,7 +60,7 @@ def claim(path: str) -> str:
     """
     norm = _norm(path)
     mine = norm in _CREATED or any(norm.startswith(c + "/") for c in _CREATED)
-    if not mine and _local_exists(norm):
+    if not mine and path_exists(path):
         raise ForeignPath(f"refusing to overwrite {path}: it was not created by this run")
     _CREATED.add(norm)
     return path

@@ -7,13 +7,12 @@ writing one label replaces only that label's folder.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from staffline.session import claim
+from staffline.session import claim, path_exists
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -63,10 +62,7 @@ def write_snapshot(df: DataFrame, root: str, table: str, label: str) -> str:
 
 
 def snapshot_exists(root: str, table: str, label: str) -> bool:
-    path = snapshot_dir(root, table, label)
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.isdir(path.replace("file:", ""))
+    return path_exists(snapshot_dir(root, table, label))
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, label: str, schema: T.StructType) -> DataFrame:
