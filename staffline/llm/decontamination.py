@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.llm.checkpoints import checkpointed
 from staffline.llm.frequencies import cell, cell_counts, dense
 from staffline.llm.words import lower_ascii, split_words
 
@@ -47,7 +48,7 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Every place (``doc_id``, ``start``, ``end``, ``key``) where a window occurs in a document."""
     spark = docs.sparkSession
     counts = cell_counts(docs.select(split_words(F.lower("text")).alias("w")), "w")
-    anchored = with_anchor(windows, counts).checkpoint()
+    anchored = checkpointed(with_anchor(windows, counts))
     blocks = max(1, -(-anchored.count() // BLOCK_WINDOWS))
     held = dense(anchored.select(cell(F.xxhash64("word")).alias("cell"), F.lit(1).alias("held")).distinct(), "held")
     longest = anchored.agg(F.max(F.size("words"))).first()[0] or 1
@@ -76,8 +77,8 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """For each document with a window: ``n_hit`` words inside windows, and the sorted ``item_ids`` as text."""
-    windows = item_windows(items, window).checkpoint()
-    places = find_windows(docs.select("doc_id", "text"), windows).distinct().checkpoint()
+    windows = checkpointed(item_windows(items, window))
+    places = checkpointed(find_windows(docs.select("doc_id", "text"), windows).distinct())
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = places.select("doc_id", "start", "end").distinct().withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
     new_words = F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))

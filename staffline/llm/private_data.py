@@ -22,6 +22,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.llm.checkpoints import checkpointed
+
 # Kinds in the order in which spans are listed. The possessive forms match
 # what plain ones do, in linear time on long runs.
 PATTERNS = {
@@ -128,7 +130,7 @@ def train(votes: dict[tuple[bool, ...], int], truth: dict[tuple[bool, ...], floa
 def find_private_data(docs: DataFrame) -> DataFrame:
     """All reported spans: ``doc_id``, ``kind``, ``start``, ``end``."""
     voted = matches(docs).select("doc_id", "kind", "start", "end", is_exact().alias("exact"), *(F.col(of).rlike(p).alias(k) for k, (of, p) in LABELERS.items()))
-    voted = voted.filter(F.col("exact") | (F.col("kind") >= len(EXACT))).checkpoint()
+    voted = checkpointed(voted.filter(F.col("exact") | (F.col("kind") >= len(EXACT))))
     counts = voted.filter(~F.col("exact")).groupBy(*LABELERS).count().collect()
     chosen = F.col("exact")
     if counts:

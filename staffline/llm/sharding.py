@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.llm.checkpoints import checkpointed
+
 ROW_BYTES = 8
 _PROBES = 48
 
@@ -119,7 +121,7 @@ def shard(docs: DataFrame, shards: int, tolerance: float = 0.001, part_bytes: in
     """
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
     keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), F.xxhash64("text").alias("hash"), F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"))
-    keys = keyed.select("hash", "id", "size").checkpoint()
+    keys = checkpointed(keyed.select("hash", "id", "size"))
     total = keys.agg(F.sum("size")).first()[0] or 0
     pieces = max(1, -(-total // (shards * part_bytes)))
     splitters, before = find_splitters(keys, shards * pieces, tolerance)
