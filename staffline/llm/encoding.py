@@ -13,10 +13,10 @@ reordered, so repeated rows and further columns stay as they are.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import tempfile
 import unicodedata
+import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -151,7 +151,7 @@ def build_encoder(texts: DataFrame, text: str, tokenizer: str, lexicon_words: in
     encoder = WordEncoder(Merges.load(tokenizer))
     frequent = word_counts(texts, text, encoder).filter("length(word) <= 64").orderBy(F.desc("n"), "word").limit(lexicon_words)
     data = compile_lexicon((row.word.encode("utf-8", "replace"), encoder.merge_word(row.word)) for row in frequent.select("word").toLocalIterator())
-    name = f"lexicon-{hashlib.sha256(data).hexdigest()[:16]}"
+    name = f"lexicon-{uuid.uuid4().hex}"
     file = Path(tempfile.mkdtemp(prefix="lexicon-")).resolve() / name
     file.write_bytes(data)
     texts.sparkSession.sparkContext.addFile(str(file))

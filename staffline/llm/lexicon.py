@@ -49,7 +49,7 @@ def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
     close(0)
     root = fix(path[0])
 
-    first, labels, targets, skips = array("I"), array("I"), array("I"), array("I")
+    first, labels, targets, skips = array("I"), bytearray(), array("I"), array("I")
     for final, _, arcs in states:
         first.append(len(labels))
         before = final
@@ -64,9 +64,9 @@ def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
     for _, tokens in entries:
         ids.extend(tokens)
         offsets.append(len(ids))
-    parts = [first, finals, labels, targets, skips, offsets, ids]
+    parts = [first, finals, targets, skips, offsets, ids]
     head = array("I", [_MAGIC, root, *map(len, parts)])
-    return b"".join(p.tobytes() for p in (head, *parts))
+    return b"".join([*(p.tobytes() for p in (head, *parts)), labels, bytes(-len(labels) % 4)])
 
 
 class Lexicon:
@@ -78,29 +78,24 @@ class Lexicon:
         numbers = memoryview(self._map).cast("I")
         if numbers[0] != _MAGIC:
             raise ValueError(f"{path} is no lexicon file")
-        self._root, at = numbers[1], 9
+        self._root, at = numbers[1], 8
         parts = []
-        for size in numbers[2:9]:
+        for size in numbers[2:8]:
             parts.append(numbers[at : at + size])
             at += size
-        self._first, self._finals, self._labels, self._targets, self._skips, self._offsets, self._ids = parts
+        self._first, self._finals, self._targets, self._skips, self._offsets, self._ids = parts
+        self._labels = 4 * at
 
     def get(self, word: bytes) -> bytes | None:
         """The word's ids as packed 32-bit integers, or None if the word is not in the lexicon."""
-        first, labels = self._first, self._labels
+        first, labels, find = self._first, self._labels, self._map.find
         state, position = self._root, 0
-        for byte in word:
-            low, high = first[state], first[state + 1]
-            while low < high:
-                middle = (low + high) // 2
-                if labels[middle] < byte:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == first[state + 1] or labels[low] != byte:
+        for i in range(len(word)):
+            arc = find(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
+            if arc < 0:
                 return None
-            position += self._skips[low]
-            state = self._targets[low]
+            position += self._skips[arc]
+            state = self._targets[arc]
         if not self._finals[state] or not word:
             return None
         return self._ids[self._offsets[position] : self._offsets[position + 1]].tobytes()
