@@ -160,7 +160,13 @@ def land_many(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
         table = e["landed_table"]
         rows = landed.read_table(spark, data_dir, table).filter(F.col("source_file") == e["input_path"])
         bound = with_audit(D.bind(rows, FILE_FIELDS[table], fields), e["process_date"])
-        avro.write_landed(bound, root + "/" + e["output_path"])
+        try:
+            avro.write_landed(bound, root + "/" + e["output_path"])
+        except Exception as exc:
+            # A failed write is reported and does not stop the entries after it.
+            reason = f"write failed: {str(exc).splitlines()[0] if str(exc) else type(exc).__name__}"
+            status.append((e["manifest_id"], e["ord"], "error", e["input_path"], reason))
+            continue
         status.append((e["manifest_id"], e["ord"], "success", e["output_path"], None))
     return spark.createDataFrame(
         status, "manifest_id bigint, ord int, status string, file string, message string"

@@ -377,28 +377,30 @@ def load_historical(
 
     The parents are the departments and jobs as the initial migration leaves
     them; the hires target starts empty. The default file is the first hires
-    file by path.
+    file by path. An unknown table, an unfit descriptor or a missing file is
+    refused before anything is written.
     """
     pin_utc(spark)
     if table_name not in TABLES:
         raise ValueError(f"unknown table {table_name!r}")
+    desc_fields = D.load(spark, landed.schema_descriptors(spark, data_dir), schema_path)
+    if [(f.name, f.type) for f in desc_fields] != list(SPECS[table_name].fields):
+        raise D.InvalidDescriptor(f"{schema_path}: columns differ from {table_name}")
+    lines = landed.read_table(spark, data_dir, LANDED_OF[table_name]).select("source_file")
+    if input_path is None:
+        input_path = lines.agg(F.min("source_file")).first()[0]
+    elif lines.filter(F.col("source_file") == input_path).isEmpty():
+        raise FileNotFoundError(f"no landed file {input_path}")
     root = root or workspace(spark, "single-load")
     parents = bulk_targets(spark, data_dir, root + "/parents")
     targets = Targets(spark, root)
     for t in ("departments", "jobs"):
         if t != table_name:
             targets.append(t, parents.read(t), 0)
-    if input_path is None:
-        input_path = (
-            landed.read_table(spark, data_dir, LANDED_OF[table_name]).agg(F.min("source_file")).first()[0]
-        )
     entry = spark.createDataFrame(
         [(1, 1, 1, table_name, input_path, schema_path, "given")],
         "seq bigint, manifest_id bigint, ord int, table_name string, input_path string, schema_path string, process_date string",
     )
-    desc_fields = D.load(spark, landed.schema_descriptors(spark, data_dir), schema_path)
-    if [(f.name, f.type) for f in desc_fields] != list(SPECS[table_name].fields):
-        raise D.InvalidDescriptor(f"{schema_path}: columns differ from {table_name}")
     entries = entry.select(
         "seq", "table_name", F.col("input_path").alias("file"), F.lit(True).alias("ok"), F.lit(None).cast("string").alias("message")
     )

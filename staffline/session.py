@@ -29,13 +29,10 @@ def _norm(path: str) -> str:
 
 
 def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, on the local disk or any Spark file system."""
-    norm = _norm(path)
-    if "://" not in norm:
-        return os.path.exists(norm)
+    """Whether a file or folder exists; a path without a scheme lies on Spark's default file system."""
     spark = SparkSession.getActiveSession()
     if spark is None:
-        return True
+        return "://" in _norm(path) or os.path.exists(_norm(path))
     try:
         spark.read.format("binaryFile").load(path)
         return True
@@ -106,7 +103,4 @@ def workspace(spark: SparkSession, name: str | None = None) -> str:
         spark.conf.set(_WORKSPACE_KEY, root)
     label = (name or "run") + "-" + uuid.uuid4().hex[:12]
     path = root.rstrip("/") + "/" + label
-    claim(path)
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_norm(path), exist_ok=True)
-    return path
+    return claim(path)

@@ -2,7 +2,7 @@
 
 Reads split the id range into ``partitions`` strides that run as parallel
 tasks, so a large table is not pulled through one connection. Appends go
-through Spark's JDBC writer; a primary-key violation (SQLSTATE 23505, found
+through Spark's JDBC writer; a primary-key violation (found
 anywhere in the error chain) is reported as :class:`AlreadyLoaded`.
 """
 
@@ -10,19 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# SQLSTATE of a unique or primary-key violation.
-UNIQUE_VIOLATION = "23505"
+# How databases report a unique or primary-key violation: its SQLSTATE or its wording.
+UNIQUE_VIOLATION = ("23505", "duplicate key value")
 
 
 class AlreadyLoaded(RuntimeError):
     """Some rows carry keys that the database table already holds."""
 
 
-def _chain_mentions(exc: BaseException, text: str) -> bool:
+def _chain_mentions(exc: BaseException, texts: tuple[str, ...]) -> bool:
     seen = set()
     while exc is not None and id(exc) not in seen:
         seen.add(id(exc))
-        if text in str(exc):
+        if any(text in str(exc) for text in texts):
             return True
         exc = exc.__cause__ or exc.__context__
     return False
