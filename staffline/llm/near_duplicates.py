@@ -112,14 +112,15 @@ def each_occurrence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def bands_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Column:
-    """For each band of the signature the hash of its slots."""
+    """For each band of the signature the hash of its slots; none for a text without words."""
 
     def bands(texts: pd.Series) -> pd.Series:
-        signed = signatures([shingles(t) for t in texts], slots).reshape(len(texts), slots // band, band)
+        bags = [shingles(t) for t in texts]
+        signed = signatures(bags, slots).reshape(len(texts), slots // band, band)
         key = np.arange(slots // band).astype(np.uint64)[None, :] * _STEP
         for i in range(band):
             key = mix(key + signed[:, :, i] + _STEP)
-        return pd.Series(list(key.view(np.int64)))
+        return pd.Series([row if len(bag[0]) else row[:0] for row, bag in zip(key.view(np.int64), bags)])
 
     return F.pandas_udf(bands, "array<long>")(text)
 
