@@ -66,7 +66,9 @@ def matching_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     met = a.join(b, (F.col("a.code") == F.col("b.code")) & possible).groupBy(F.col("a.at").alias("earlier"), F.col("b.at").alias("at"), na.alias("na"), nb.alias("nb"))
     rest = F.greatest(*(F.ceil(threshold * x - 1e-9) - 1 for x in (F.col("na"), F.col("nb"))))
     enough = F.ceil((F.col("na") + F.col("nb")) * (threshold / (1 + threshold)) - 1e-9)
-    pairs = met.count().filter(F.col("count") + rest >= enough).select("earlier", "at")
+    # The first word that two sets share must leave room for all that they need in common.
+    shared = met.agg(F.count("*").alias("shared"), F.max(F.least(na - ia, nb - ib) >= needed).alias("early"))
+    pairs = shared.filter(F.col("early") & (F.col("shared") + rest >= enough)).select("earlier", "at")
     codes = sets.select("at", "codes")
     full = pairs.join(codes, "at").join(codes.select(F.col("at").alias("earlier"), F.col("codes").alias("others")), "earlier")
     common = F.size(F.array_intersect("codes", "others"))
