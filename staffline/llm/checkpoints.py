@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from staffline.session import checkpoint_root
@@ -11,3 +13,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and written to the checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` from a Parquet table in the checkpoint folder; Spark knows its size and can skip columns."""
+    folder = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -3,10 +3,11 @@
 Lines are compared as sets of words by an exact set-similarity join. Lines
 with equal sets are counted once. The words of a set are ordered from rare to
 frequent; two sets can only reach the threshold if they share one of their
-first words, so lines meet on those alone. A meeting counts only if sizes and
-positions still allow enough common words, and a pair is compared in full only
-if its first words hold enough in common. Every line with an earlier match
-goes, whether or not that match goes too.
+first words, so lines meet on those alone. A meeting counts only if sizes,
+positions and a sketch of both sets still allow enough common words; only then
+a pair is compared in full. Versions of one line are first compared with the
+earliest few of them, so a large group never makes all its pairs. Every line
+with an earlier match goes, whether or not that match goes too.
 
 Words are compared by 32-bit codes: two different words pass for one with a
 probability of 2 to the power -32.
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.checkpoints import checkpointed
+from staffline.llm.checkpoints import stored
 from staffline.llm.frequencies import cell, cell_counts, dense
 from staffline.llm.words import split_words
 
@@ -49,38 +50,84 @@ def line_sets(docs: DataFrame) -> DataFrame:
     return sets.filter("size(codes) > 0 AND at IS NOT NULL")
 
 
-def matching_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Lines (``at``) whose set resembles that of an earlier line, among distinct ``sets``."""
-    n = F.col("n")
-    prefix = n - F.ceil(threshold * n - 1e-9) + 1
-    first = sets.select("at", F.size("codes").alias("n"), "codes").filter("n >= 5")
-    first = first.select("at", "n", F.posexplode(F.slice("codes", F.lit(1), prefix.cast("int"))).alias("i", "code"))
-    a, b = first.alias("a"), first.alias("b")
-    na, nb, ia, ib = F.col("a.n"), F.col("b.n"), F.col("a.i"), F.col("b.i")
-    needed = F.ceil((na + nb) * (threshold / (1 + threshold)) - 1e-9)
-    possible = (
-        (F.col("a.at") < F.col("b.at"))
-        & (F.least(na, nb) >= threshold * F.greatest(na, nb) - 1e-9)
-        & (F.least(ia, ib) + 1 + F.least(na - ia, nb - ib) - 1 >= needed)
-    )
-    met = a.join(b, (F.col("a.code") == F.col("b.code")) & possible).groupBy(F.col("a.at").alias("earlier"), F.col("b.at").alias("at"), na.alias("na"), nb.alias("nb"))
-    rest = F.greatest(*(F.ceil(threshold * x - 1e-9) - 1 for x in (F.col("na"), F.col("nb"))))
-    enough = F.ceil((F.col("na") + F.col("nb")) * (threshold / (1 + threshold)) - 1e-9)
-    # The first word that two sets share must leave room for all that they need in common.
-    shared = met.agg(F.count("*").alias("shared"), F.max(F.least(na - ia, nb - ib) >= needed).alias("early"))
-    pairs = shared.filter(F.col("early") & (F.col("shared") + rest >= enough)).select("earlier", "at")
-    codes = sets.select("at", "codes")
-    full = pairs.join(codes, "at").join(codes.select(F.col("at").alias("earlier"), F.col("codes").alias("others")), "earlier")
+def _parity(codes: Column) -> Column:
+    """64 bits, each telling whether an odd number of codes falls on it."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, c.bitwiseAND(F.lit(63)))))
+
+
+def sketches(sets: DataFrame) -> DataFrame:
+    """The sets with their size ``n`` and a sketch (``low``, ``high``) that bounds how much two sets differ."""
+    low, high = (F.filter("codes", lambda c: c < 0), F.filter("codes", lambda c: c >= 0))
+    return sets.select("at", F.size("codes").alias("n"), _parity(low).alias("low"), _parity(high).alias("high"), "codes")
+
+
+def _needed(a: Column, b: Column, threshold: float) -> Column:
+    """The words that sets of these two sizes must share."""
+    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
+
+
+def _may_match(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and sketches of two sets allow a match: each differing bit is a word that only one set has."""
+    na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
+    low, high = (F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+    return low + high <= na + nb - 2 * _needed(na, nb, threshold)
+
+
+def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The later lines (``at``) of those ``pairs`` whose sets reach the threshold when compared in full."""
+    pairs = stored(pairs.distinct())  # a stored table has a known size, by which Spark picks the joins
+    later = sets.select("at", "codes").join(pairs, "at")
+    earlier = sets.select(F.col("at").alias("earlier"), F.col("codes").alias("others")).join(pairs, "earlier")
     common = F.size(F.array_intersect("codes", "others"))
-    return full.filter(common >= threshold * (F.size("codes") + F.size("others") - common) - 1e-9).select("at").distinct()
+    alike = common >= threshold * (F.size("codes") + F.size("others") - common) - 1e-9
+    return later.join(earlier, ["earlier", "at"]).filter(alike).select("at").distinct()
+
+
+def near_first_lines(sets: DataFrame, threshold: float) -> DataFrame:
+    """Lines that resemble the first line with the same extreme code.
+
+    Versions of one line nearly always share an extreme code, so this settles
+    groups of any size with a few comparisons a line.
+    """
+    turned = F.transform("codes", lambda c: c.bitwiseXOR(F.lit(0x55555555)))
+    extremes = F.array(*(F.struct(F.lit(i).alias("k"), x.alias("code")) for i, x in enumerate((F.array_min("codes"), F.array_max("codes"), F.array_min(turned), F.array_max(turned)))))
+    keyed = sketches(sets).select("at", "n", "low", "high", F.explode(extremes).alias("key"))
+    first = keyed.groupBy("key").agg(F.min_by(F.struct("at", "n", "low", "high"), "at").alias("f")).select("key", "f.*")
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.at") < F.col("b.at")) & _may_match("a", "b", threshold)
+    return verified(first.alias("a").join(keyed.alias("b"), same).select(F.col("a.at").alias("earlier"), F.col("b.at").alias("at")), sets, threshold)
+
+
+def matching_lines(sets: DataFrame, threshold: float) -> DataFrame:
+    """Lines (``at``) whose set resembles that of an earlier line, among distinct ``sets``.
+
+    The shorter set of a match has one of its first words among the first words
+    of the longer one; the shorter one needs to show only about half as many.
+    """
+    found = stored(near_first_lines(sets, threshold))
+    settled = found.select("at", F.lit(True).alias("settled"))
+    known = sketches(sets).join(settled, "at", "left").withColumn("open", F.col("settled").isNull())
+
+    def first_words(least_common: float) -> DataFrame:
+        number = F.col("n") - F.ceil(least_common * F.col("n") - 1e-9) + 1
+        return known.select("at", "n", "low", "high", "open", F.posexplode(F.slice("codes", F.lit(1), number.cast("int"))).alias("i", "code"))
+
+    short, long = first_words(2 * threshold / (1 + threshold)).alias("a"), first_words(threshold).alias("b")
+    na, nb, ia, ib = F.col("a.n"), F.col("b.n"), F.col("a.i"), F.col("b.i")
+    shorter = (na < nb) | ((na == nb) & (F.col("a.at") < F.col("b.at")))
+    room = (na >= threshold * nb - 1e-9) & (F.least(ia, ib) + F.least(na - ia, nb - ib) >= _needed(na, nb, threshold))
+    later_open = F.when(F.col("a.at") < F.col("b.at"), F.col("b.open")).otherwise(F.col("a.open"))
+    met = short.join(long, (F.col("a.code") == F.col("b.code")) & shorter & room & later_open & _may_match("a", "b", threshold))
+    pairs = met.select(F.least("a.at", "b.at").alias("earlier"), F.greatest("a.at", "b.at").alias("at"))
+    return found.union(verified(pairs, sets, threshold))
 
 
 def kept_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For each document the numbers (``kept``, from 0) of its lines with words that have no earlier match."""
     known = F.struct(F.xxhash64("codes"), F.xxhash64(F.lit(1), "codes"))
     sets = line_sets(docs.select("doc_id", "text")).groupBy(known.alias("known")).agg(F.min_by("codes", "at").alias("codes"), F.min("at").alias("at"))
-    sets = checkpointed(sets.select("at", "codes"))
-    stay = sets.select("at").join(matching_pairs(sets, threshold), "at", "left_anti")
+    sets = stored(sets.select("at", "codes"))
+    stay = sets.select("at").join(matching_lines(sets, threshold), "at", "left_anti")
     place = stay.select(F.floor(F.col("at") / LINES).alias("doc_id"), F.pmod("at", F.lit(LINES)).cast("int").alias("nth"))
     return place.groupBy("doc_id").agg(F.collect_list("nth").alias("kept"))
 
