@@ -29,6 +29,8 @@ from staffline.llm.words import split_words
 #: Places that a document leaves for its lines in the order of all lines.
 LINES = 1 << 22
 
+_HAS_WORD = "[0-9A-Za-z\\x80-\\x{10FFFF}]"
+
 
 def word_codes(words: Column, ranks: Column) -> Column:
     """The distinct words as 32-bit codes, from rare to frequent."""
@@ -46,8 +48,9 @@ def line_sets(docs: DataFrame) -> DataFrame:
     counts = cell_counts(docs.select(split_words(F.lower("text")).alias("w")), "w")
     ranks = dense(counts.select("cell", F.least(F.floor(F.log2("n") * 1000), F.lit(2**30)).alias("rank")), "rank")
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line"))
-    sets = lines.select((F.col("doc_id") * LINES + F.col("nth")).alias("at"), word_codes(split_words(F.lower("line")), ranks).alias("codes"))
-    return sets.filter("size(codes) > 0 AND at IS NOT NULL")
+    # A filter on the codes would build them twice.
+    worded = lines.filter(F.col("doc_id").isNotNull() & F.col("line").rlike(_HAS_WORD))
+    return worded.select((F.col("doc_id") * LINES + F.col("nth")).alias("at"), word_codes(split_words(F.lower("line")), ranks).alias("codes"))
 
 
 def _parity(codes: Column) -> Column:
@@ -92,21 +95,21 @@ def near_first_lines(sets: DataFrame, threshold: float) -> DataFrame:
     """
     turned = F.transform("codes", lambda c: c.bitwiseXOR(F.lit(0x55555555)))
     extremes = F.array(*(F.struct(F.lit(i).alias("k"), x.alias("code")) for i, x in enumerate((F.array_min("codes"), F.array_max("codes"), F.array_min(turned), F.array_max(turned)))))
-    keyed = sketches(sets).select("at", "n", "low", "high", F.explode(extremes).alias("key"))
+    keyed = sets.select("at", "n", "low", "high", F.explode(extremes).alias("key"))
     first = keyed.groupBy("key").agg(F.min_by(F.struct("at", "n", "low", "high"), "at").alias("f")).select("key", "f.*")
     same = (F.col("a.key") == F.col("b.key")) & (F.col("a.at") < F.col("b.at")) & _may_match("a", "b", threshold)
     return verified(first.alias("a").join(keyed.alias("b"), same).select(F.col("a.at").alias("earlier"), F.col("b.at").alias("at")), sets, threshold)
 
 
 def matching_lines(sets: DataFrame, threshold: float) -> DataFrame:
-    """Lines (``at``) whose set resembles that of an earlier line, among distinct ``sets``.
+    """Lines (``at``) whose set resembles that of an earlier line, among distinct ``sets`` with sketches.
 
     The shorter set of a match has one of its first words among the first words
     of the longer one; the shorter one needs to show only about half as many.
     """
     found = stored(near_first_lines(sets, threshold))
     settled = found.select("at", F.lit(True).alias("settled"))
-    known = sketches(sets).join(settled, "at", "left").withColumn("open", F.col("settled").isNull())
+    known = sets.join(settled, "at", "left").withColumn("open", F.col("settled").isNull())
 
     def first_words(least_common: float) -> DataFrame:
         number = F.col("n") - F.ceil(least_common * F.col("n") - 1e-9) + 1
@@ -126,7 +129,7 @@ def kept_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For each document the numbers (``kept``, from 0) of its lines with words that have no earlier match."""
     known = F.struct(F.xxhash64("codes"), F.xxhash64(F.lit(1), "codes"))
     sets = line_sets(docs.select("doc_id", "text")).groupBy(known.alias("known")).agg(F.min_by("codes", "at").alias("codes"), F.min("at").alias("at"))
-    sets = stored(sets.select("at", "codes"))
+    sets = stored(sketches(sets))
     stay = sets.select("at").join(matching_lines(sets, threshold), "at", "left_anti")
     place = stay.select(F.floor(F.col("at") / LINES).alias("doc_id"), F.pmod("at", F.lit(LINES)).cast("int").alias("nth"))
     return place.groupBy("doc_id").agg(F.collect_list("nth").alias("kept"))
@@ -149,7 +152,7 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its lines with words, how many of them repeat earlier ones, and which lines stay."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    lines = F.size(F.filter(F.split("text", "\n"), lambda x: x.rlike("[0-9A-Za-z\\x80-\\x{10FFFF}]")))
+    lines = F.size(F.filter(F.split("text", "\n"), lambda x: x.rlike(_HAS_WORD)))
     counted = docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(lines).alias("n_lines"))
     kept = F.coalesce("kept", F.array().cast("array<int>"))
     return counted.join(kept_lines(docs), "doc_id", "left").select(
