@@ -13,7 +13,8 @@ Copies of a text are grouped first. Distinct texts that agree in a band of
 slots meet there. Small meetings compare all their members. Large ones compare
 every member with one drawn at random, then with 16, 256, ... drawn ones that
 are not yet in its class, so thousands of versions of a text cost a few
-comparisons each; rounds go on until one finds nothing new.
+comparisons each; rounds go on until one finds nothing new. Pairs whose sizes
+or signatures rule out a match are never made.
 
 Defined cases: texts without words, NULL among them, are copies of each other
 only if equal; a text of fewer than five words is one shingle.
@@ -22,6 +23,7 @@ only if equal; a text of fewer than five words is one shingle.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -111,18 +113,38 @@ def each_occurrence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(np.repeat(keys, counts) + nth.astype(np.uint64) * _STEP)
 
 
-def bands_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Column:
-    """For each band of the signature the hash of its slots; none for a text without words."""
+def signature_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Column:
+    """The hash of each ``band`` of the signature, none for a text without words, and a ``sketch`` of the text.
 
-    def bands(texts: pd.Series) -> pd.Series:
+    The sketch holds four bits of every slot, the first ones of all slots in
+    one number and so on, and the number of shingles.
+    """
+
+    def sign(texts: pd.Series) -> pd.DataFrame:
         bags = [shingles(t) for t in texts]
-        signed = signatures(bags, slots).reshape(len(texts), slots // band, band)
+        signed = signatures(bags, slots)
+        sketch = [np.packbits((signed >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1).view(np.int64)[:, 0] for bit in range(4)]
+        signed = signed.reshape(len(texts), slots // band, band)
         key = np.arange(slots // band).astype(np.uint64)[None, :] * _STEP
         for i in range(band):
             key = mix(key + signed[:, :, i] + _STEP)
-        return pd.Series([row if len(bag[0]) else row[:0] for row, bag in zip(key.view(np.int64), bags)])
+        rows = [row if len(bag[0]) else row[:0] for row, bag in zip(key.view(np.int64), bags)]
+        sizes = [int(counts.sum()) for _, counts in bags]
+        return pd.DataFrame({"bands": rows, "sketch": list(np.column_stack([*sketch, np.array(sizes, np.int64)]))})
+
+    return F.pandas_udf(sign, "bands array<long>, sketch array<long>")(text)
+
+
+def may_be_alike(a: Column, b: Column, threshold: float) -> Column:
+    """Whether two sketches allow the similarity ``threshold``.
 
-    return F.pandas_udf(bands, "array<long>")(text)
+    Sizes decide exactly. Of the slots, alike texts differ in a share of
+    1 - ``threshold`` at most on average; four standard deviations more are
+    let through, which loses an alike pair with a probability below 0.0001.
+    """
+    differing = reduce(Column.bitwiseOR, (a[i].bitwiseXOR(b[i]) for i in range(4)))
+    most = SLOTS * (1 - threshold) + 4 * (SLOTS * threshold * (1 - threshold)) ** 0.5
+    return (F.least(a[4], b[4]) >= threshold * F.greatest(a[4], b[4])) & (F.bit_count(differing) <= int(most))
 
 
 def bag_column(text: Column) -> Column:
@@ -143,37 +165,40 @@ def alike(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").filter(similar).select("src", "dst")
 
 
-def with_drawn(members: DataFrame, number: int) -> DataFrame:
-    """Pairs of each member of a meeting with up to ``number`` drawn ones that bear another label."""
+def with_drawn(members: DataFrame, number: int, threshold: float) -> DataFrame:
+    """Pairs of each member of a meeting with those of up to ``number`` drawn ones that bear another label and may be alike."""
     lot = F.xxhash64("id", F.lit(number))
-    drawn = members.groupBy("meeting", F.pmod(lot, F.lit(number)).alias("lot")).agg(F.min_by(F.struct("id", "label"), lot).alias("drawn"))
-    other = (members.meeting == drawn.meeting) & (members.label != F.col("drawn.label"))
-    return members.join(drawn, other).select(F.least("id", "drawn.id").alias("src"), F.greatest("id", "drawn.id").alias("dst"))
+    drawn = members.groupBy("meeting", F.pmod(lot, F.lit(number)).alias("lot")).agg(F.min_by(F.struct("id", "label", "sketch"), lot).alias("drawn"))
+    other = (F.col("m.meeting") == F.col("d.meeting")) & (F.col("m.label") != F.col("d.drawn.label"))
+    joined = members.alias("m").join(drawn.alias("d"), other & may_be_alike(F.col("m.sketch"), F.col("d.drawn.sketch"), threshold))
+    return joined.select(F.least("m.id", "d.drawn.id").alias("src"), F.greatest("m.id", "d.drawn.id").alias("dst"))
 
 
 def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document; a class is named by its smallest id."""
     text = F.coalesce("text", F.lit(""))
-    signed = checkpointed(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"), bands_column(text).alias("bands")))
+    signed = checkpointed(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"), signature_column(text).alias("signed")))
+    signed = signed.select("doc_id", "digest", "signed.*")
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    texts = signed.join(copies.select("id"), signed.doc_id == F.col("id")).select("id", F.explode("bands").alias("meeting"))
+    texts = signed.join(copies.select("id"), signed.doc_id == F.col("id")).select("id", "sketch", F.explode("bands").alias("meeting"))
     several = texts.groupBy("meeting").agg(F.count("*").alias("n")).filter("n > 1")
     members = checkpointed(texts.join(several, "meeting"))
     wanted = members.select("id").distinct()
     bags = checkpointed(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", bag_column(F.coalesce("text", F.lit(""))).alias("bag")))
 
     small = members.filter(F.col("n") <= SMALL)
-    pairs = small.select("meeting", F.col("id").alias("src")).join(small.select("meeting", F.col("id").alias("dst")), "meeting")
-    pairs = pairs.filter("src < dst").select("src", "dst")
-    large = members.filter(F.col("n") > SMALL).select("meeting", "id", F.col("id").alias("label"))
-    links = checkpointed(alike(pairs.unionByName(with_drawn(large, 1)).distinct(), bags, threshold))
+    both = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.id") < F.col("b.id"))
+    pairs = small.alias("a").join(small.alias("b"), both & may_be_alike(F.col("a.sketch"), F.col("b.sketch"), threshold))
+    pairs = pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
+    large = members.filter(F.col("n") > SMALL).select("meeting", "id", "sketch", F.col("id").alias("label"))
+    links = checkpointed(alike(pairs.unionByName(with_drawn(large, 1, threshold)).distinct(), bags, threshold))
     drawn = 1
     while True:
         classes = connected_components(links)
         drawn *= 16
         named = large.drop("label").join(classes.withColumnRenamed("node", "id"), "id", "left")
-        named = named.select("meeting", "id", F.coalesce("label", "id").alias("label"))
-        found = checkpointed(alike(with_drawn(named, drawn).distinct(), bags, threshold))
+        named = named.select("meeting", "id", "sketch", F.coalesce("label", "id").alias("label"))
+        found = checkpointed(alike(with_drawn(named, drawn, threshold).distinct(), bags, threshold))
         if found.isEmpty():
             break
         links = links.unionByName(found)
