@@ -31,8 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from staffline.llm.checkpoints import checkpointed
-from staffline.operators.names import connected_components
+from staffline.llm.checkpoints import stored
 
 SHINGLE = 5
 SLOTS = 64
@@ -158,6 +157,7 @@ def bag_column(text: Column) -> Column:
 
 def alike(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``src``, ``dst``) whose weighted Jaccard similarity reaches ``threshold``."""
+    pairs = stored(pairs.distinct())  # a stored table has a known size, by which Spark picks the joins
     a = bags.select(F.col("id").alias("src"), F.col("bag").alias("a"))
     b = bags.select(F.col("id").alias("dst"), F.col("bag").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
@@ -174,31 +174,55 @@ def with_drawn(members: DataFrame, number: int, threshold: float) -> DataFrame:
     return joined.select(F.least("m.id", "d.drawn.id").alias("src"), F.greatest("m.id", "d.drawn.id").alias("dst"))
 
 
+def connected(links: DataFrame) -> DataFrame:
+    """The smallest ``label`` in the component of each ``node`` of the graph of ``links``.
+
+    Each round maps every node to the neighbour that comes first in a random
+    order and goes on with the links between the nodes left over, so the graph
+    shrinks by a constant share and a star needs two rounds.
+    """
+    left, names = links, None
+    while True:
+        ends = left.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*")
+        first = ends.groupBy(F.col("src").alias("node")).agg(F.min(F.struct(F.xxhash64("dst").alias("o"), "dst")).alias("best"))
+        own = F.struct(F.xxhash64("node").alias("o"), F.col("node").alias("dst"))
+        step = stored(first.select("node", F.least("best", own)["dst"].alias("to")))
+        if names is None:
+            names = step
+        else:
+            names = names.join(step.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left").select("node", F.coalesce("next", "to").alias("to"))
+        moved = left.join(step.toDF("src", "a"), "src").join(step.toDF("dst", "b"), "dst").filter("a != b")
+        left = stored(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+        if left.isEmpty():
+            names = stored(names)
+            return names.join(names.groupBy("to").agg(F.min("node").alias("label")), "to").select("node", "label")
+
+
 def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document; a class is named by its smallest id."""
     text = F.coalesce("text", F.lit(""))
-    signed = checkpointed(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"), signature_column(text).alias("signed")))
+    signed = stored(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"), signature_column(text).alias("signed")))
     signed = signed.select("doc_id", "digest", "signed.*")
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
     texts = signed.join(copies.select("id"), signed.doc_id == F.col("id")).select("id", "sketch", F.explode("bands").alias("meeting"))
     several = texts.groupBy("meeting").agg(F.count("*").alias("n")).filter("n > 1")
-    members = checkpointed(texts.join(several, "meeting"))
+    members = stored(texts.join(several, "meeting"))
     wanted = members.select("id").distinct()
-    bags = checkpointed(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", bag_column(F.coalesce("text", F.lit(""))).alias("bag")))
+    bags = stored(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", bag_column(F.coalesce("text", F.lit(""))).alias("bag")))
 
     small = members.filter(F.col("n") <= SMALL)
     both = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.id") < F.col("b.id"))
     pairs = small.alias("a").join(small.alias("b"), both & may_be_alike(F.col("a.sketch"), F.col("b.sketch"), threshold))
     pairs = pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
     large = members.filter(F.col("n") > SMALL).select("meeting", "id", "sketch", F.col("id").alias("label"))
-    links = checkpointed(alike(pairs.unionByName(with_drawn(large, 1, threshold)).distinct(), bags, threshold))
+    links = stored(alike(pairs.unionByName(with_drawn(large, 1, threshold)), bags, threshold))
     drawn = 1
     while True:
-        classes = connected_components(links)
+        classes = stored(connected(links))
         drawn *= 16
         named = large.drop("label").join(classes.withColumnRenamed("node", "id"), "id", "left")
         named = named.select("meeting", "id", "sketch", F.coalesce("label", "id").alias("label"))
-        found = checkpointed(alike(with_drawn(named, drawn, threshold).distinct(), bags, threshold))
+        found = stored(alike(with_drawn(named, drawn, threshold), bags, threshold))
         if found.isEmpty():
             break
         links = links.unionByName(found)

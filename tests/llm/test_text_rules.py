@@ -82,6 +82,18 @@ def test_near_duplicate_classes(spark, sf001):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, sf001).collect()} == named
 
 
+def test_components_of_stars_and_paths(spark):
+    path = [(i, i + 1) for i in range(10, 40)]
+    star = [(100, i) for i in range(101, 130)] + [(99, 129)]
+    found = near_duplicates.connected(spark.createDataFrame(path + star, "src long, dst long")).collect()
+    assert {r.node: r.label for r in found} == {i: 10 for i in range(10, 41)} | {i: 99 for i in range(99, 130)}
+
+
+def test_four_of_five_words_match(spark):
+    rows = spark.createDataFrame([(1, "one two three four"), (2, "one two three four five"), (3, "one two three six")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in line_dedup.without_repeated_lines(rows).collect()) == [1, 3]
+
+
 def test_private_data(spark, sf001):
     # The e-mail address, numbers and key are made up.
     text = "é a.b@mail.example.org, 10.0.0.255 1.2.3.256, 4111 1111 1111 1111 +1 (555) 010-9999 token = \"0123456789abcdef0123456789abcdef\""
