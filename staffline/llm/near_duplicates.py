@@ -11,10 +11,12 @@ so long documents cost about one number per shingle.
 
 Copies of a text are grouped first. Distinct texts that agree in a band of
 slots meet there. Small meetings compare all their members. Large ones compare
-every member with one drawn at random, then with 16, 256, ... drawn ones that
-are not yet in its class, so thousands of versions of a text cost a few
-comparisons each; rounds go on until one finds nothing new. Pairs whose sizes
-or signatures rule out a match are never made.
+every member with one drawn at random, which settles most versions of a text
+with a comparison each. What is left of them is joined exactly: alike texts
+share one of their rarest shingles, so texts of different classes meet again on
+those alone, first with one text and then with all that are still in another
+class. A passage common to all of them brings nobody together. Pairs whose
+sizes, signatures or places of shared shingles rule out a match are never made.
 
 Defined cases: texts without words, NULL among them, are copies of each other
 only if equal; a text of fewer than five words is one shingle.
@@ -165,15 +167,66 @@ def alike(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").filter(similar).select("src", "dst")
 
 
-def with_drawn(members: DataFrame, number: int, threshold: float) -> DataFrame:
-    """Pairs of each member of a meeting with those of up to ``number`` drawn ones that bear another label and may be alike."""
-    lot = F.xxhash64("id", F.lit(number))
-    drawn = members.groupBy("meeting", F.pmod(lot, F.lit(number)).alias("lot")).agg(F.min_by(F.struct("id", "label", "sketch"), lot).alias("drawn"))
-    other = (F.col("m.meeting") == F.col("d.meeting")) & (F.col("m.label") != F.col("d.drawn.label"))
+def with_drawn(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each member of a meeting with one drawn at random, if they may be alike."""
+    drawn = members.groupBy("meeting").agg(F.min_by(F.struct("id", "sketch"), F.xxhash64("id")).alias("drawn"))
+    other = (F.col("m.meeting") == F.col("d.meeting")) & (F.col("m.id") != F.col("d.drawn.id"))
     joined = members.alias("m").join(drawn.alias("d"), other & may_be_alike(F.col("m.sketch"), F.col("d.drawn.sketch"), threshold))
     return joined.select(F.least("m.id", "d.drawn.id").alias("src"), F.greatest("m.id", "d.drawn.id").alias("dst"))
 
 
+def labelled(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts with the ``label`` of their class; a text without links is a class of its own."""
+    return texts.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
+def rarest_shingles(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles (``code``) of texts in meetings of several classes; any two alike texts share one.
+
+    Shingles are ordered from rare to frequent among these texts; ``rest``
+    counts the shared ones of the text from this one on. Those of one text
+    alone come first and are left out, as nobody else has them.
+    """
+    mixed = members.groupBy("meeting").agg((F.min("label") < F.max("label")).alias("mixed")).filter("mixed")
+    texts = stored(members.join(mixed, "meeting").select("id").distinct())
+    each = texts.join(bags, "id").select("id", F.size("bag").alias("n"), F.explode("bag").alias("code"))
+    shared = each.groupBy("code").agg(F.count("*").alias("texts")).filter("texts > 1")
+    ordered = each.join(shared, "code").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "code"))).alias("codes"))
+    number = F.greatest(F.size("codes") - F.ceil(F.col("n") * threshold - 1e-9) + 1, F.lit(0)).cast("int")
+    first = ordered.select("id", "n", F.size("codes").alias("shared"), F.posexplode(F.slice("codes", F.lit(1), number)).alias("i", "s"))
+    return first.select("id", "n", (F.col("shared") - F.col("i")).alias("rest"), "s.code")
+
+
+def _meet(threshold: float) -> Column:
+    """Whether texts ``a`` and ``b`` share a shingle, are of different classes and have fitting sizes."""
+    sizes = F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-9
+    return (F.col("a.code") == F.col("b.code")) & (F.col("a.label") != F.col("b.label")) & sizes
+
+
+def _pair() -> tuple[Column, Column]:
+    return F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")
+
+
+def with_one(shingled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each text with one drawn text for each of its ``shingled`` rows."""
+    drawn = shingled.groupBy("code").agg(F.min_by(F.struct("id", "n", "label"), F.xxhash64("id")).alias("d")).select("code", "d.*")
+    return drawn.alias("a").join(shingled.alias("b"), _meet(threshold)).select(*_pair())
+
+
+def with_all(shingled: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts that share a shingle, have enough others from there on and are of different classes.
+
+    The texts of a shingle's most frequent class are not joined with each
+    other, so a large class costs no more than its size.
+    """
+    main = shingled.groupBy("code").agg(F.mode("label").alias("main"), (F.min("label") < F.max("label")).alias("mixed")).filter("mixed")
+    keyed = stored(shingled.join(main.drop("mixed"), "code"))
+    once = (F.col("b.label") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    room = F.least("a.rest", "b.rest") >= (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-9
+    others = keyed.filter("label != main")
+    return others.alias("a").join(keyed.alias("b"), _meet(threshold) & once & room).select(*_pair())
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest ``label`` in the component of each ``node`` of the graph of ``links``.
 
@@ -214,18 +267,15 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     both = (F.col("a.meeting") == F.col("b.meeting")) & (F.col("a.id") < F.col("b.id"))
     pairs = small.alias("a").join(small.alias("b"), both & may_be_alike(F.col("a.sketch"), F.col("b.sketch"), threshold))
     pairs = pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-    large = members.filter(F.col("n") > SMALL).select("meeting", "id", "sketch", F.col("id").alias("label"))
-    links = stored(alike(pairs.unionByName(with_drawn(large, 1, threshold)), bags, threshold))
-    drawn = 1
-    while True:
-        classes = stored(connected(links))
-        drawn *= 16
-        named = large.drop("label").join(classes.withColumnRenamed("node", "id"), "id", "left")
-        named = named.select("meeting", "id", "sketch", F.coalesce("label", "id").alias("label"))
-        found = stored(alike(with_drawn(named, drawn, threshold), bags, threshold))
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
+    large = members.filter(F.col("n") > SMALL).select("meeting", "id", "sketch")
+    links = stored(alike(pairs.unionByName(with_drawn(large, threshold)), bags, threshold))
+    classes = stored(connected(links))
+    shingled = stored(rarest_shingles(labelled(large, classes), bags, threshold))
+    for pairs_of in (with_one, with_all):
+        found = stored(alike(pairs_of(labelled(shingled, classes), threshold), bags, threshold))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = stored(connected(links))
     named = copies.join(classes, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("label", "id").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -25,6 +26,13 @@ def documents(spark, folder):
     return sorted((r.doc_id, r.text or "") for r in spark.read.parquet(folder + "/documents.parquet").collect())
 
 
+def saved(spark, rows):
+    """A new folder with these documents."""
+    folder = tempfile.mkdtemp(prefix="staffline-test-")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(folder + "/documents.parquet")
+    return folder
+
+
 def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
 
@@ -82,6 +90,19 @@ def test_near_duplicate_classes(spark, sf001):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, sf001).collect()} == named
 
 
+def test_pairs_among_many_texts_with_a_common_passage(spark):
+    # Made-up texts: most words are common to all, and some come in pairs that differ in a few words.
+    common = [f"common{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        own = [f"own{i}x{k}" for k in range(30)]
+        rows.append((i, " ".join(common + own)))
+        if i % 20 == 0:
+            rows.append((1000 + i, " ".join(common + own[:6] + [f"new{i}x{k}" for k in range(24)])))
+    found = near_duplicates.near_duplicates(spark, saved(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 1000 if i >= 1000 else i for i, _ in rows}
+
+
 def test_components_of_stars_and_paths(spark):
     path = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 130)] + [(99, 129)]
