@@ -19,7 +19,8 @@ class. A passage common to all of them brings nobody together. Pairs whose
 sizes, signatures or places of shared shingles rule out a match are never made.
 
 Defined cases: texts without words, NULL among them, are copies of each other
-only if equal; a text of fewer than five words is one shingle.
+only if equal; a text of fewer than five words is one shingle; of rows with equal id
+and text one is kept.
 """
 
 from __future__ import annotations
@@ -252,7 +253,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document; a class is named by its smallest id."""
+    """``doc_id``, ``digest`` of the text and ``class_id`` of every document; a class is named by its smallest id."""
     text = F.coalesce("text", F.lit(""))
     signed = stored(docs.select("doc_id", F.sha2(text.cast("binary"), 256).alias("digest"), signature_column(text).alias("signed")))
     signed = signed.select("doc_id", "digest", "signed.*")
@@ -277,16 +278,24 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             links = links.unionByName(found)
             classes = stored(connected(links))
     named = copies.join(classes, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("label", "id").alias("class_id"))
-    return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
+    return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "digest", "class_id")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document and whether it is the one to keep."""
     classes = with_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    rows = classes.groupBy("doc_id", "digest", "class_id").agg(F.count("*").alias("n"))
+    rows = rows.select("doc_id", "class_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("nth"))
+    first = F.col("doc_id").isNull() | (F.col("nth") == 1)
+    return rows.select("doc_id", "class_id", ((F.col("doc_id") == F.col("class_id")) & first).alias("kept"))
 
 
 def keep_one_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without those that resemble an earlier one of their class; rows without an id stay."""
-    later = with_classes(docs.filter("doc_id IS NOT NULL"), threshold).filter("doc_id != class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    classes = stored(with_classes(docs.filter("doc_id IS NOT NULL"), threshold))
+    left = docs.join(classes.filter("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(classes.groupBy("doc_id", "digest").count().filter("count > 1").select("doc_id").distinct())
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)

@@ -103,6 +103,15 @@ def test_pairs_among_many_texts_with_a_common_passage(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i % 1000 if i >= 1000 else i for i, _ in rows}
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    # Made-up rows: one occurs twice, and another has the same text.
+    rows = [(1, "some words that occur twice here"), (1, "some words that occur twice here"), (2, "some words that occur twice here"), (3, "other words")]
+    folder = saved(spark, rows)
+    assert sorted((r.doc_id, r.kept) for r in near_duplicates.near_duplicates(spark, folder).collect()) == [(1, False), (1, True), (2, False), (3, True)]
+    left = near_duplicates.keep_one_each(spark.read.parquet(folder + "/documents.parquet"))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_components_of_stars_and_paths(spark):
     path = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 130)] + [(99, 129)]
