@@ -72,8 +72,14 @@ def test_odd_rows_have_a_defined_result(spark):
 def test_most_pairs_of_nodes_are_left_out(monkeypatch):
     draw, shares = random.Random(3), []
     weights = np.zeros((64, 512))
+
+    def topic():
+        """Six terms of one of 32 topics."""
+        first = 16 * draw.randrange(32)
+        return [first + i for i in draw.sample(range(16), 6)]
+
     for row in range(64):
-        weights[row, draw.sample(range(512), 6)] = 5000
+        weights[row, [16 * (row // 2) + i for i in draw.sample(range(16), 6)]] = 5000
     whole = ranked_search.Search.open_pairs
 
     def counted(search, leaves):
@@ -84,7 +90,7 @@ def test_most_pairs_of_nodes_are_left_out(monkeypatch):
     monkeypatch.setattr(ranked_search.Search, "open_pairs", counted)
     search = ranked_search.Search(ranked_search.Items(weights, np.zeros(64, np.int64), np.arange(512), 8192, 8192 * 20, 5))
     for start in (0, 4096):
-        terms = np.concatenate([draw.sample(range(512), 6) for _ in range(4096)])
+        terms = np.concatenate([topic() for _ in range(4096)])
         search.add(np.arange(start, start + 4096), np.full(4096, 20), np.full(4096, 6), terms, np.ones(len(terms), np.int64))
-    assert shares[1] < 0.5 < shares[0]
+    assert shares[1] < 0.2
     assert len(search.best[0]) == 64 * 5
