@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 from staffline.llm.bpe import byte_alphabet, tokenizer_file
 from staffline.llm.checkpoints import stored
 
-#: Texts are aligned in batches of about so many characters; a longer text is a batch of its own.
-BATCH_CHARACTERS = 2_000_000
+#: Texts are aligned in batches of about so many bytes; a longer text is a batch of its own.
+BATCH_BYTES = 1_000_000
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The fast encoder's pattern matcher runs out of stack on longer runs of white space.
@@ -211,16 +211,17 @@ class Aligner:
         return (hashlib.sha256(data[start:end]).hexdigest() for start, end in zip(at, at[1:]))
 
 
-def in_batches(texts: list[str]) -> Iterator[slice]:
-    """Slices of the texts with about ``BATCH_CHARACTERS`` each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BATCH_CHARACTERS:
-            yield slice(start, i)
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+def in_parts(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts whose values in ``column`` have ``most`` bytes or list entries; a longer one is alone."""
+    values = batch.column(column)
+    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    start = total = 0
+    for i, size in enumerate(pc.fill_null(sizes, 0).to_pylist()):
+        if i > start and total + size > most:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    yield batch.slice(start)
 
 
 def aligned_by(aligner: Callable[[], Aligner]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -228,11 +229,9 @@ def aligned_by(aligner: Callable[[], Aligner]) -> Callable[[Iterator[pa.RecordBa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_batches(texts):
-                rows = aligner().align(texts[part])
-                ids = batch.column(0)[part]
-                yield pa.RecordBatch.from_arrays([ids, *rows.columns], ["doc_id", *rows.schema.names])
+            for part in in_parts(batch, 1, BATCH_BYTES):
+                rows = aligner().align(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), *rows.columns], ["doc_id", *rows.schema.names])
 
     return run
 
@@ -241,10 +240,11 @@ def counted_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """How often each pair of ids is linked in the rows of one task."""
     total = None
     for batch in batches:
-        pairs = pc.list_flatten(batch.column(0)).cast(pa.int64())
-        new = pa.table({"pair": pairs, "n": pa.repeat(1, len(pairs))})
-        total = new if total is None else pa.concat_tables([total, new])
-        total = total.group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
+        for part in in_parts(batch, 0, BATCH_BYTES):
+            pairs = pc.list_flatten(part.column(0)).cast(pa.int64())
+            new = pa.table({"pair": pairs, "n": pa.repeat(1, len(pairs))})
+            total = new if total is None else pa.concat_tables([total, new])
+            total = total.group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
     if total is not None:
         yield from total.to_batches()
 
@@ -271,12 +271,12 @@ def with_counts(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """The aligned documents with ``n_best`` and ``count_sum`` over their links."""
     table = counts.select("pair", "n", "best").orderBy("pair").toPandas()
     shared = documents.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in table])
-    names = [c for c in documents.columns if c != "links"]
+    names, links_at = [c for c in documents.columns if c != "links"], documents.columns.index("links")
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
-            links = batch.column(batch.schema.get_field_index("links"))
+        for batch in (part for whole in batches for part in in_parts(whole, links_at, BATCH_BYTES)):
+            links = batch.column(links_at)
             at = np.searchsorted(pairs, pc.list_flatten(links).to_numpy())
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy())])
             sums = [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[ends]) for values in (best, n)]

@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -83,9 +84,8 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert result(spark, str(tmp_path)) == {}
 
 
-def test_batches_hold_every_text_once(monkeypatch):
-    monkeypatch.setattr(alignment, "BATCH_CHARACTERS", 10)
-    texts = ["a" * n for n in (3, 3, 30, 0, 5, 6, 10)]
-    parts = [texts[part] for part in alignment.in_batches(texts)]
+def test_parts_hold_every_row_once():
+    texts = ["a" * n for n in (3, 3, 30, 0, 5, 6, 10)] + [None]
+    parts = [part.column(0).to_pylist() for part in alignment.in_parts(pa.record_batch({"text": texts}), 0, 10)]
     assert [t for part in parts for t in part] == texts
-    assert all(len(part) == 1 or sum(map(len, part)) <= 10 for part in parts)
+    assert all(len(part) == 1 or sum(len(t or "") for t in part) <= 10 for part in parts)
