@@ -40,8 +40,8 @@ BITS = 64
 SHINGLE = 3
 RADIUS = 3
 SEED = 42
-#: Keys of up to so many fingerprints compare all pairs.
-FEW = 24
+#: Keys of up to so many fingerprints compare all pairs; for more, visiting the points around each costs less.
+FEW = 450
 
 _AT_ONCE = 1 << 16
 
