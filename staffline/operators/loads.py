@@ -76,13 +76,16 @@ def resolve(
     entries: DataFrame,
     rows: DataFrame,
     preloaded: dict[str, DataFrame] | None = None,
+    loaded_files: DataFrame | None = None,
 ) -> DataFrame:
     """Status and message of every entry.
 
-    ``entries``: seq, table_name, ok (static checks passed), message.
+    ``entries``: seq, table_name, file, ok (static checks passed), message.
     ``rows``: seq, table_name, id, name, department_id, job_id - the cleaned
     rows of every entry with ok. ``preloaded``: ids already in each target
-    table before the run (column ``id``).
+    table before the run (column ``id``), ``loaded_files``: the files that
+    brought them (table_name, file). A file is loaded once, even if cleaning
+    leaves no row of it.
     """
     spark = entries.sparkSession
     checkpoint_root(spark)
@@ -111,6 +114,10 @@ def resolve(
         pre = part if pre is None else pre.unionByName(part)
     if pre is not None:
         keys = keys.unionByName(pre.join(keys.select("table_name", "id").distinct(), ["table_name", "id"], "left_semi"))
+    files = entries.join(open_seqs, "seq", "left_semi").select("table_name", "file", "seq")
+    if loaded_files is not None:
+        files = files.unionByName(loaded_files.select("table_name", "file", F.lit(0).cast("bigint").alias("seq")))
+    keys = keys.unionByName(files.select(F.concat(F.lit("files of "), "table_name").alias("table_name"), F.xxhash64("file").alias("id"), "seq"))
     shared = keys.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     ids = keys.join(shared.select("table_name", "id"), ["table_name", "id"], "left_semi").checkpoint()
 
@@ -163,7 +170,7 @@ def resolve(
             .select(
                 "seq",
                 "table_name",
-                F.when(pending & conflict, F.lit("an id is already loaded"))
+                F.when(pending & conflict, F.lit("the file or one of its ids is already loaded"))
                 .when(pending & dead_ref, F.lit("a referenced department or job is not loaded"))
                 .otherwise(F.col("message"))
                 .alias("message"),

@@ -28,6 +28,8 @@ from staffline.session import checkpoint_root
 from staffline.tables import MAX_BATCH_ITEMS, MAX_NAME
 
 ORDER = ["received_at", "request_id"]
+# Where numbering starts on a table without ids: the first new id is one more.
+FIRST_BASE = 1
 
 
 def name_ok(name: Column) -> Column:
@@ -119,25 +121,30 @@ def merge_names(target: DataFrame, requests: DataFrame, kind: str, column: str)
 def id_base(table: DataFrame) -> int:
     """Largest id of a table, or 1 when it has none (so the first new id is 2)."""
     top = table.agg(F.max(F.col("id").cast("bigint"))).first()[0]
-    return int(top) if top is not None else 1
+    return int(top) if top is not None else FIRST_BASE
 
 
 def apply_requests(
     requests: DataFrame,
     departments: DataFrame,
     jobs: DataFrame,
-    hires: DataFrame,
+    hires: DataFrame | None = None,
+    last_ids: dict[str, int | None] | None = None,
 ) -> dict[str, DataFrame]:
     """Apply requests in arrival order, each all-or-nothing.
 
     ``departments`` (id, department), ``jobs`` (id, job) and ``hires`` (id)
-    are the tables before the first request. Returns ``outcomes`` (one row per
+    are the tables before the first request. Callers that know the largest ids
+    by table name pass them as ``last_ids`` (None: empty), and no hires. Returns ``outcomes`` (one row per
     request), ``reasons`` (the rules each request breaks) and the rows to
     add: ``departments``, ``jobs``, ``hires``.
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
-    base_d, base_j, base_h = id_base(departments), id_base(jobs), id_base(hires)
+    if last_ids is None:
+        base_d, base_j, base_h = id_base(departments), id_base(jobs), id_base(hires)
+    else:
+        base_d, base_j, base_h = (FIRST_BASE if last_ids[t] is None else last_ids[t] for t in ("departments", "jobs", "hired_employees"))
 
     reqs = number_rows(
         distinct_requests(requests).select(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import cleaning, requests
-from staffline.plans.loading import Targets, bulk_targets
+from staffline.plans.loading import TABLES, Targets, bulk_targets
 from staffline.plans.sqltext import BASE_CTES, instant
 from staffline.session import claim, pin_utc, workspace
 from staffline.sources import landed
 
-# Partition of the target tables that holds rows added by insert requests.
-INSERTED = -1
+# Tag of the rows that one run over all insert requests adds.
+INSERTED = "insert-requests"
 
 
 def validate_dimension_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,24 +165,21 @@ FROM hv WHERE len(violations) = 0"""
 )
 
 
-def apply_to_targets(
-    spark: SparkSession, reqs: DataFrame, targets: Targets, tag: int = INSERTED
-) -> dict[str, DataFrame]:
-    """Apply requests against the targets and write what they add, parents first.
+def apply_to_targets(spark: SparkSession, reqs: DataFrame, targets: Targets, tag: str = INSERTED) -> dict[str, DataFrame]:
+    """Apply requests against the targets; the added rows and the outcomes become visible together.
 
-    The added rows become partition ``tag`` of each table, and the requests
-    are evaluated against the tables without that partition, so running the
-    same requests again under the same tag replaces their rows instead of
-    adding them twice.
+    The requests are evaluated against the tables without what was written
+    under ``tag``, so running the same requests again under the same tag
+    replaces their rows instead of adding them twice.
     """
     result = requests.apply_requests(
         reqs,
         targets.read("departments", without=tag),
         targets.read("jobs", without=tag),
-        targets.read("hired_employees", without=tag).select("id"),
+        last_ids={t: targets.last_id(t, without=tag) for t in TABLES},
     )
-    for key, table in (("departments", "departments"), ("jobs", "jobs"), ("hires", "hired_employees")):
-        targets.replace(table, result[key], tag)
+    added = {"departments": result["departments"], "jobs": result["jobs"], "hired_employees": result["hires"]}
+    targets.commit({t: targets.rows(t, rows) for t, rows in added.items()} | {"outcomes": result["outcomes"]}, tag)
     return result
 
 
@@ -190,11 +187,8 @@ def apply_insert_requests(spark: SparkSession, data_dir: str, root: str | None =
     """Apply all insert requests in arrival order against the migrated tables; one outcome per request."""
     pin_utc(spark)
     targets = bulk_targets(spark, data_dir, root or workspace(spark, "apply-requests"))
-    result = apply_to_targets(spark, landed.insert_requests(spark, data_dir), targets)
-    out = result["outcomes"].drop("rseq")
-    path = targets.root + "/outcomes"
-    out.write.mode("overwrite").parquet(claim(path))
-    return spark.read.parquet(path)
+    apply_to_targets(spark, landed.insert_requests(spark, data_dir), targets)
+    return targets.read("outcomes")
 
 
 def insert_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +206,7 @@ def insert_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         landed.insert_requests(spark, data_dir),
         targets.read("departments"),
         targets.read("jobs"),
-        targets.read("hired_employees").select("id"),
+        last_ids={t: targets.last_id(t) for t in TABLES},
     )
     outcomes = result["outcomes"].select("request_id", "outcome")
     return outcomes.join(result["reasons"].select("request_id", "reasons"), "request_id")

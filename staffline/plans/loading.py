@@ -1,14 +1,17 @@
 """Historical loads: landed files cleaned and appended to the three target tables.
 
-Targets are Parquet tables under a workspace folder, partitioned by
-``load_seq`` (the entry that loaded the rows). Writing a set of entries uses
-dynamic partition overwrite, so rewriting an entry replaces its partition
-instead of adding rows twice; a ledger table records finished entries, and a
-restarted run skips them. Decisions come from :mod:`staffline.operators.loads`.
+The targets, the ledger of finished entries and the quarantine are tables of
+one store: what an entry adds to each of them becomes visible with a single
+record. A run that stops therefore leaves whole entries or none, and a restarted
+run, in this process or another, skips what the ledger holds. Decisions come
+from :mod:`staffline.operators.loads`.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,10 @@ from staffline.operators import loads
 from staffline.operators.cleaning import hire_is_clean
 from staffline.operators.joins import sized_broadcast
 from staffline.operators.sequence import number_rows
-from staffline.session import checkpoint_root, claim, path_exists, pin_utc, track, workspace
+from staffline.session import checkpoint_root, pin_utc, workspace
 from staffline.sources import descriptors as D
 from staffline.sources import landed
+from staffline.sources.store import Store
 from staffline.tables import SPECS
 
 TABLES = ("departments", "jobs", "hired_employees")
@@ -46,86 +50,91 @@ LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("table_name", T.StringType()),
+        T.StructField("file", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("message", T.StringType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("run", T.IntegerType()),
+        T.StructField("attempts", T.IntegerType()),
+        T.StructField("finished_at", T.TimestampType()),
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("datetime", T.StringType()),
+        T.StructField("department_id", T.LongType()),
+        T.StructField("job_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("added_departments", T.IntegerType()),
+        T.StructField("added_jobs", T.IntegerType()),
+        T.StructField("added_hires", T.IntegerType()),
+        T.StructField("first_hire_id", T.LongType()),
+    ]
+)
+
+LOAD_SEQ = T.StructField("load_seq", T.LongType())
+
+# The lines of a table as they were landed, by table name.
+Lines = Callable[[str], DataFrame]
+
+
+ENTRIES = "seq bigint, table_name string, file string, ok boolean, message string"
+
 
 class Interrupted(RuntimeError):
-    """Raised when a run is stopped on purpose after some commits."""
+    """Raised when a run is stopped on purpose inside an entry."""
 
 
-class Targets:
-    """The three target tables (and ledger, quarantine) under one root folder."""
+class Targets(Store):
+    """The three target tables, and the ledger, quarantine and request outcomes that change with them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/targets/{table}"
-
-    def read(self, table: str, without: int | None = None) -> DataFrame:
-        """The table's rows; ``without`` leaves out the rows written under that load_seq."""
-        schema = T.StructType(TARGET_SCHEMAS[table].fields + [T.StructField("load_seq", T.LongType())])
-        path = self.path(table)
-        if not _exists(path):
-            return self.spark.createDataFrame([], TARGET_SCHEMAS[table])
-        rows = self.spark.read.schema(schema).parquet(path)
-        if without is not None:
-            rows = rows.filter(F.col("load_seq") != without)
-        return rows.drop("load_seq")
-
-    def write_entries(self, table: str, rows: DataFrame) -> None:
-        """Replace the partitions of the entries present in ``rows`` (column load_seq)."""
-        (
-            rows.select(*TARGET_SCHEMAS[table].fieldNames(), "load_seq")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_seq")
-            .parquet(claim(self.path(table)))
-        )
+        schemas = {t: T.StructType(TARGET_SCHEMAS[t].fields + [LOAD_SEQ]) for t in TABLES}
+        schemas |= {quarantine_of(t): QUARANTINE_SCHEMA for t in TABLES}
+        super().__init__(spark, root, schemas | {"ledger": LEDGER_SCHEMA, "outcomes": OUTCOME_SCHEMA})
 
-    def append(self, table: str, rows: DataFrame, load_seq: int) -> None:
-        rows.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_SCHEMAS[table].fields]
-        ).withColumn(
-            "load_seq", F.lit(load_seq).cast("bigint")
-        ).write.mode("append").partitionBy("load_seq").parquet(track(self.path(table)))
-
-    def replace(self, table: str, rows: DataFrame, load_seq: int) -> None:
-        """Make ``rows`` the whole content of partition ``load_seq``; a rerun replaces, never doubles."""
-        self.write_entries(
-            table,
-            rows.select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TARGET_SCHEMAS[table].fields]
-            ).withColumn("load_seq", F.lit(load_seq).cast("bigint")),
-        )
+    def read_parts(self, table: str, parts: list[dict]) -> DataFrame:
+        return super().read_parts(table, parts).drop("load_seq")
+
+    def rows(self, table: str, added: DataFrame, load_seq: int | None = None) -> DataFrame:
+        """Rows for a target, with the entry that brought them (none for other work)."""
+        return added.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+    def append(self, table: str, added: DataFrame, load_seq: int | None = None) -> None:
+        self.commit({table: self.rows(table, added, load_seq)}, f"append-{uuid.uuid4().hex}")
 
     def finished(self) -> DataFrame:
-        if not _exists(self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        """The entries recorded so far."""
+        return self.read("ledger")
 
-    def record(self, decided: DataFrame) -> None:
-        decided.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(track(self.ledger_path))
 
+def quarantine_of(table: str) -> str:
+    return f"quarantine_{table}"
 
-def _exists(path: str) -> bool:
-    return path_exists(path)
 
+def landed_lines(spark: SparkSession, data_dir: str) -> Lines:
+    """The landed tables of a folder."""
+    return lambda table: landed.read_table(spark, data_dir, LANDED_OF[table])
 
-def cleaned_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+
+def cleaned_rows(lines: Lines, table: str) -> DataFrame:
     """Landed lines of ``table`` bound to its columns and cleaned by its rule.
 
     Columns: source_file, table_name, id, name, datetime, department_id, job_id.
     """
-    df = landed.read_table(spark, data_dir, LANDED_OF[table])
+    df = lines(table)
     name = NAME_OF[table]
     if table == "hired_employees":
         bound = df.select(
@@ -148,18 +157,11 @@ def cleaned_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return bound.withColumn("table_name", F.lit(table))
 
 
-def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for t in TABLES:
-        part = cleaned_rows(spark, data_dir, t)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _entry_rows(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:
+def _entry_rows(lines: Lines, entries: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Cleaned rows of each ok entry, tagged with the entry's seq."""
     keys = entries.filter(F.col("ok")).select("seq", "table_name", F.col("file").alias("source_file"))
-    return _all_rows(spark, data_dir).join(sized_broadcast(keys), ["table_name", "source_file"])
+    rows = reduce(DataFrame.unionByName, [cleaned_rows(lines, t) for t in tables])
+    return rows.join(sized_broadcast(keys), ["table_name", "source_file"])
 
 
 def _to_target(rows: DataFrame, table: str) -> DataFrame:
@@ -172,114 +174,113 @@ def _to_target(rows: DataFrame, table: str) -> DataFrame:
 
 
 def run_entries(
-    spark: SparkSession,
-    data_dir: str,
+    lines: Lines,
     entries: DataFrame,
     targets: Targets,
-    commit_every: int | None = None,
-    stop_after_commits: int | None = None,
-    preloaded: dict[str, DataFrame] | None = None,
+    stop_inside: int | None = None,
+    tables: Sequence[str] = TABLES,
+    facts: Callable[[DataFrame], dict] = lambda loaded: {},
 ) -> DataFrame:
-    """Decide every entry, then write the loaded ones and record them in the ledger.
+    """Decide every entry, then write what the loaded ones add and record all of them.
 
-    Entries already in the ledger are not written again. With ``commit_every``
-    the entries are committed in chunks of that many seq values; with
-    ``stop_after_commits`` the run stops (raising :class:`Interrupted`) after
-    that many commits, as a crash would.
+    Entries already in the ledger are not run again; what they loaded counts as
+    loaded before. With ``stop_inside`` the run
+    stops (raising :class:`Interrupted`) inside the entry of that seq, after its
+    rows were written and before it was recorded. ``facts`` gives values
+    to store together with the loaded entries. Returns the whole ledger.
     """
-    checkpoint_root(spark)
-    rows = _entry_rows(spark, data_dir, entries)
-    decided = loads.resolve(entries, rows, preloaded)
-    done = targets.finished().select("seq")
-    todo = decided.join(done, "seq", "left_anti")
-    bounds = todo.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is not None:
-        lo, hi = int(bounds[0]), int(bounds[1])
-        step = commit_every or (hi - lo + 1)
-        commits = 0
-        for start in range(lo, hi + 1, step):
-            chunk = todo.filter((F.col("seq") >= start) & (F.col("seq") < start + step))
-            loaded = chunk.filter(F.col("status") == loads.LOADED).select("seq")
-            chunk_rows = rows.join(loaded, "seq", "left_semi")
-            for table in TABLES:
-                targets.write_entries(table, _to_target(chunk_rows, table))
-            targets.record(chunk)
-            commits += 1
-            if stop_after_commits is not None and commits >= stop_after_commits:
-                raise Interrupted(f"stopped after {commits} commits")
+    checkpoint_root(targets.spark)
+    finished = targets.finished()
+    todo = entries.join(sized_broadcast(finished.select("seq")), "seq", "left_anti")
+    lo, hi = todo.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return finished
+    rows = _entry_rows(lines, todo, tables)
+    preloaded = {t: targets.read(t).select("id") for t in TABLES if targets.parts(t)}
+    todo = todo.select("seq", "file").join(loads.resolve(todo, rows, preloaded, finished.filter(F.col("status") == loads.LOADED)), "seq").checkpoint()
+    run = targets.fact("runs", 0) + 1
+    for first, last in [(lo, hi)] if stop_inside is None else [(lo, stop_inside - 1), (stop_inside, stop_inside)]:
+        if first > last:
+            continue
+        targets.publish({}, runs=run, started=targets.fact("started", []) + [[first, last]])
+        chunk = todo.filter(F.col("seq").between(first, last))
+        loaded = chunk.filter(F.col("status") == loads.LOADED)
+        added = rows.join(sized_broadcast(loaded.select("seq")), "seq", "left_semi")
+        tag = f"entries-{first}-{last}-{run}"
+        staged = {t: targets.stage(t, _to_target(added, t), tag) for t in tables}
+        if last == stop_inside:
+            raise Interrupted(f"stopped inside entry {stop_inside}")
+        staged["ledger"] = targets.stage("ledger", _recorded(chunk, targets, staged, run), tag)
+        targets.publish(staged, **facts(loaded))
     return targets.finished()
 
 
-def bulk_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _recorded(chunk: DataFrame, targets: Targets, staged: dict[str, dict], run: int) -> DataFrame:
+    """Ledger rows of decided entries: what each added, in which run, and how often it was started."""
+    parts = [Store.read_parts(targets, t, [part]).select("load_seq") for t, part in staged.items() if part["rows"]]
+    counts = targets.spark.createDataFrame([], "load_seq bigint")
+    counts = reduce(DataFrame.unionByName, parts, counts).groupBy(F.col("load_seq").alias("seq")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    attempts = sum((F.col("seq").between(a, b).cast("int") for a, b in targets.fact("started", [])), F.lit(0))
+    return chunk.join(counts, "seq", "left").select(
+        "seq", "table_name", "file", "status", "message", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+        F.lit(run).alias("run"), attempts.alias("attempts"), F.current_timestamp().alias("finished_at"),
+    )
+
+
+def bulk_entries(lines: Lines, tables: Sequence[str] = TABLES) -> DataFrame:
     """Every landed file as an entry: departments, then jobs, then hires, by path."""
-    files = None
-    for rank, t in enumerate(TABLES):
-        part = landed.read_table(spark, data_dir, LANDED_OF[t]).select(
-            F.lit(rank).alias("rank"), F.lit(t).alias("table_name"), F.col("source_file").alias("file")
-        ).distinct()
-        files = part if files is None else files.unionByName(part)
-    numbered = number_rows(files, ["rank", "file"], "seq")
+    parts = [
+        lines(t).select(F.lit(rank).alias("rank"), F.lit(t).alias("table_name"), F.col("source_file").alias("file")).distinct()
+        for rank, t in enumerate(tables)
+    ]
+    numbered = number_rows(reduce(DataFrame.unionByName, parts), ["rank", "file"], "seq")
     return numbered.select("seq", "table_name", "file", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("message"))
 
 
-def bulk_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, quarantine: bool = True
-) -> tuple[Targets, DataFrame]:
-    """Load every landed file into fresh targets; return the targets and per-file statuses.
+def quarantine_lines(lines: Lines, table: str, refused: DataFrame) -> DataFrame:
+    """The unchanged lines of refused files (``file``, ``message``), with the reason."""
+    files = sized_broadcast(refused.filter(F.col("table_name") == table).select(F.col("file").alias("source_file"), F.col("message").alias("reason")))
+    found = lines(table).join(files, "source_file").withColumnRenamed(NAME_OF[table], "name")
+    return found.select(*[
+        F.col(c).alias(c) if c in found.columns else F.lit(None).alias(c) for c in QUARANTINE_SCHEMA.fieldNames()
+    ])
+
+
+def load_all(
+    lines: Lines, targets: Targets, quarantine: bool = True, tables: Sequence[str] = TABLES, entries: DataFrame | None = None
+) -> DataFrame:
+    """Load every file of ``lines``, parents first; returns one ledger row per file.
 
-    With ``quarantine`` the lines of refused files are written, unchanged,
-    under ``<root>/quarantine/<table>``.
+    With ``quarantine`` the lines of refused files are kept, unchanged, in the
+    quarantine tables.
     """
-    pin_utc(spark)
-    targets = Targets(spark, root or workspace(spark, "bulk-load"))
-    entries = bulk_entries(spark, data_dir).checkpoint()
-    ledger = run_entries(spark, data_dir, entries, targets)
-    status = entries.select("seq", "table_name", "file").join(ledger.select("seq", "status", "message"), "seq")
-    if not quarantine:
-        return targets, status
-    refused = status.filter(F.col("status") == loads.REFUSED).select("table_name", F.col("file").alias("source_file"))
-    for t in TABLES:
-        lines = landed.read_table(spark, data_dir, LANDED_OF[t]).join(
-            sized_broadcast(refused.filter(F.col("table_name") == t).select("source_file")), "source_file", "left_semi"
-        )
-        lines.write.mode("overwrite").parquet(claim(f"{targets.root}/quarantine/{t}"))
-    return targets, status
+    checkpoint_root(targets.spark)
+    entries = (bulk_entries(lines, tables) if entries is None else entries).checkpoint()
+    ledger = run_entries(lines, entries, targets, tables=tables)
+    status = entries.select("seq", "table_name", "file").join(ledger.drop("table_name", "file"), "seq")
+    if quarantine:
+        refused = status.filter(F.col("status") == loads.REFUSED)
+        targets.commit({quarantine_of(t): quarantine_lines(lines, t, refused) for t in tables}, "refused-files")
+    return status
 
 
 def bulk_load_all(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Initial migration of every landed file, parents first, with one status row per file."""
-    targets, status = bulk_load(spark, data_dir, root)
-    read = None
-    for t in TABLES:
-        part = landed.read_table(spark, data_dir, LANDED_OF[t]).groupBy(F.col("source_file").alias("file")).agg(
-            F.count(F.lit(1)).alias("rows_read")
-        ).withColumn("table_name", F.lit(t))
-        read = part if read is None else read.unionByName(part)
-    loaded = None
-    for t in TABLES:
-        schema = T.StructType(TARGET_SCHEMAS[t].fields + [T.StructField("load_seq", T.LongType())])
-        part = (
-            spark.read.schema(schema).parquet(targets.path(t)).groupBy(F.col("load_seq").alias("seq")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-            if _exists(targets.path(t))
-            else spark.createDataFrame([], "seq bigint, rows_loaded bigint")
-        )
-        loaded = part if loaded is None else loaded.unionByName(part)
-    return (
-        status.join(read, ["table_name", "file"], "left")
-        .join(loaded, "seq", "left")
-        .select(
-            "table_name",
-            "file",
-            "status",
-            F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        )
-    )
+    pin_utc(spark)
+    lines = landed_lines(spark, data_dir)
+    status = load_all(lines, Targets(spark, root or workspace(spark, "bulk-load")))
+    read = reduce(DataFrame.unionByName, [
+        lines(t).groupBy(F.lit(t).alias("table_name"), F.col("source_file").alias("file")).agg(F.count(F.lit(1)).alias("rows_read"))
+        for t in TABLES
+    ])
+    return status.join(read, ["table_name", "file"]).select("table_name", "file", "status", "rows_read", "rows_loaded")
 
 
-def bulk_targets(spark: SparkSession, data_dir: str, root: str | None = None) -> Targets:
-    """Targets as the initial migration leaves them."""
-    targets, _ = bulk_load(spark, data_dir, root, quarantine=False)
+def bulk_targets(spark: SparkSession, data_dir: str, root: str | None = None, tables: Sequence[str] = TABLES) -> Targets:
+    """Targets as the initial migration leaves them (or only some of the tables, parents included)."""
+    pin_utc(spark)
+    targets = Targets(spark, root or workspace(spark, "bulk-load"))
+    load_all(landed_lines(spark, data_dir), targets, quarantine=False, tables=tables)
     return targets
 
 
@@ -323,19 +324,13 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_historical_many(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    commit_every: int | None = None,
-    stop_after_commits: int | None = None,
+    spark: SparkSession, data_dir: str, root: str | None = None, stop_inside: int | None = None
 ) -> DataFrame:
     """Run every historical-load manifest entry in order from empty targets; one status per entry."""
     pin_utc(spark)
     targets = Targets(spark, root or workspace(spark, "historical-load"))
     entries = manifest_entries(spark, data_dir).checkpoint()
-    ledger = run_entries(
-        spark, data_dir, entries, targets, commit_every=commit_every, stop_after_commits=stop_after_commits
-    )
+    ledger = run_entries(landed_lines(spark, data_dir), entries, targets, stop_inside=stop_inside)
     return manifest_status(entries, ledger)
 
 
@@ -350,21 +345,45 @@ def manifest_status(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def resume_historical_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """A historical-load run stopped after its first commit and restarted to the end.
+def resume_historical_load(spark: SparkSession, data_dir: str, root: str | None = None, stop_inside: int = 2) -> DataFrame:
+    """A historical-load run stopped inside an entry and restarted to the end.
 
-    The first run commits entries one at a time and stops after one commit;
-    the restart skips the finished entries recorded in the ledger and commits
-    the rest together.
+    The restart skips the entries that the ledger holds and loads the
+    interrupted one and the rest; what the stopped run had written of it stays invisible.
     """
     root = root or workspace(spark, "resumed-load")
     try:
-        load_historical_many(spark, data_dir, root, commit_every=1, stop_after_commits=1)
+        load_historical_many(spark, data_dir, root, stop_inside)
     except Interrupted:
         pass
     return load_historical_many(spark, data_dir, root)
 
 
+def load_run_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The record of a historical-load run that was stopped halfway and restarted: one row per entry.
+
+    Departments and jobs are migrated first; the manifests then run against
+    them. The first run stops inside the middle entry. Each row tells what the
+    entry added, in which run it ended, how often it was started and when it was recorded.
+    """
+    pin_utc(spark)
+    targets = bulk_targets(spark, data_dir, root or workspace(spark, "audited-load"), tables=("departments", "jobs"))
+    done = targets.finished().agg(F.max("seq")).first()[0] or 0
+    entries = manifest_entries(spark, data_dir).withColumn("seq", F.col("seq") + done).checkpoint()
+    lines, middle = landed_lines(spark, data_dir), done + -(-entries.count() // 2)
+    first_run = targets.fact("runs", 0)
+    try:
+        run_entries(lines, entries, targets, stop_inside=middle)
+    except Interrupted:
+        pass
+    ledger = run_entries(lines, entries, targets)
+    ok = F.col("status") == loads.LOADED
+    return entries.select("seq", "manifest_id", "ord", "table_name", F.col("file").alias("input_path")).join(ledger.drop("table_name", "file"), "seq").select(
+        "manifest_id", "ord", "table_name", "input_path", F.when(ok, "success").otherwise("error").alias("status"), "rows_loaded",
+        (F.col("run") - first_run).alias("run"), "attempts", F.when(~ok, F.col("message")).alias("message"), "finished_at",
+    )
+
+
 def load_historical(
     spark: SparkSession,
     data_dir: str,
@@ -391,21 +410,12 @@ def load_historical(
         input_path = lines.agg(F.min("source_file")).first()[0]
     elif lines.filter(F.col("source_file") == input_path).isEmpty():
         raise FileNotFoundError(f"no landed file {input_path}")
-    root = root or workspace(spark, "single-load")
-    parents = bulk_targets(spark, data_dir, root + "/parents")
-    targets = Targets(spark, root)
-    for t in ("departments", "jobs"):
-        if t != table_name:
-            targets.append(t, parents.read(t), 0)
-    entry = spark.createDataFrame(
-        [(1, 1, 1, table_name, input_path, schema_path, "given")],
-        "seq bigint, manifest_id bigint, ord int, table_name string, input_path string, schema_path string, process_date string",
-    )
-    entries = entry.select(
-        "seq", "table_name", F.col("input_path").alias("file"), F.lit(True).alias("ok"), F.lit(None).cast("string").alias("message")
-    )
-    preloaded = {t: targets.read(t).select("id") for t in TABLES}
-    run_entries(spark, data_dir, entries, targets, preloaded=preloaded)
+    targets = Targets(spark, root or workspace(spark, "single-load"))
+    parents = [t for t in ("departments", "jobs") if t != table_name]
+    load_all(landed_lines(spark, data_dir), targets, quarantine=False, tables=parents)
+    seq = (targets.finished().agg(F.max("seq")).first()[0] or 0) + 1
+    entries = spark.createDataFrame([(seq, table_name, input_path, True, None)], ENTRIES)
+    run_entries(landed_lines(spark, data_dir), entries, targets, tables=[table_name])
     return targets.read(table_name)
 
 
@@ -419,36 +429,30 @@ def incremental_load(
     watermark; each call then loads newer files and advances it.
     """
     pin_utc(spark)
-    root = root or workspace(spark, "incremental")
-    targets = Targets(spark, root)
-    mark_path = f"{root}/watermark"
-    if not _exists(mark_path):
+    targets = Targets(spark, root or workspace(spark, "incremental"))
+    if targets.fact("watermark") is None:
         entries = _dated_hires_entries(spark, data_dir, None, watermark)
-        run_entries(spark, data_dir, entries, targets)
-        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(claim(mark_path))
+        run_entries(landed_lines(spark, data_dir), entries, targets, facts=lambda loaded: {"watermark": watermark})
     return incremental_step(spark, data_dir, targets)
 
 
 def incremental_step(spark: SparkSession, data_dir: str, targets: Targets) -> DataFrame:
-    """One incremental run against existing targets; returns the rows it appended."""
-    mark_path = f"{targets.root}/watermark"
-    mark = spark.read.parquet(mark_path).first()["watermark"]
+    """One incremental run against existing targets; returns the rows it appended.
+
+    The rows, the ledger and the new watermark become visible together, so a
+    run that stops before that is repeated from the old watermark.
+    """
     before = targets.finished().agg(F.max("seq")).first()[0] or 0
-    entries = _dated_hires_entries(spark, data_dir, mark, None, first_seq=before + 1, dims=False)
-    if entries.limit(1).count() == 0:
-        return spark.createDataFrame([], TARGET_SCHEMAS["hired_employees"])
-    preloaded = {t: targets.read(t).select("id") for t in TABLES}
-    ledger = run_entries(spark, data_dir, entries, targets, preloaded=preloaded)
-    new = ledger.filter((F.col("seq") > before) & (F.col("status") == loads.LOADED)).select("seq")
-    dated = entries.join(new, "seq", "left_semi").select(process_date_of(F.col("file")).alias("d"))
-    newest = dated.agg(F.max("d")).first()[0]
-    if newest is not None:
-        spark.createDataFrame([(newest.isoformat(),)], "watermark string").write.mode("overwrite").parquet(claim(mark_path))
-    schema = T.StructType(TARGET_SCHEMAS["hired_employees"].fields + [T.StructField("load_seq", T.LongType())])
-    appended = spark.read.schema(schema).parquet(targets.path("hired_employees")).join(
-        new.withColumnRenamed("seq", "load_seq"), "load_seq", "left_semi"
-    )
-    return appended.drop("load_seq")
+    entries = _dated_hires_entries(spark, data_dir, targets.fact("watermark"), None, first_seq=before + 1, dims=False)
+    known = {part["folder"] for part in targets.parts("hired_employees")}
+
+    def newest(loaded: DataFrame) -> dict:
+        dated = entries.join(loaded.select("seq"), "seq", "left_semi").agg(F.max(process_date_of(F.col("file"))))
+        date = dated.first()[0]
+        return {} if date is None else {"watermark": date.isoformat()}
+
+    run_entries(landed_lines(spark, data_dir), entries, targets, tables=["hired_employees"], facts=newest)
+    return targets.read_parts("hired_employees", [p for p in targets.parts("hired_employees") if p["folder"] not in known])
 
 
 def _dated_hires_entries(
@@ -465,6 +469,9 @@ def _dated_hires_entries(
         F.lit(2).alias("rank"), F.lit("hired_employees").alias("table_name"), F.col("source_file").alias("file")
     ).distinct()
     d = process_date_of(F.col("file"))
+    undated = [r.file for r in hires.filter(d.isNull()).limit(5).collect()]
+    if undated:
+        raise ValueError(f"hire files without a date folder: {', '.join(undated)}")
     if after is not None:
         hires = hires.filter(d > F.lit(after).cast("date"))
     if until is not None:

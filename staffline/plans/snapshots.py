@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffline.operators import checks
 from staffline.plans.loading import TABLES, TARGET_SCHEMAS, Targets, bulk_targets
-from staffline.session import claim, pin_utc, workspace
+from staffline.session import pin_utc, workspace
 from staffline.sources import avro
 from staffline.tables import MAX_NAME, UnknownTable
 
@@ -54,8 +54,7 @@ def restore(targets: Targets, backup_root: str, table: str, label: str) -> DataF
 
     Unknown tables, malformed labels, missing snapshots and snapshots with a
     NULL or repeated id or an over-long name are refused before the table is
-    touched. The snapshot is first copied to a staging folder, so the table
-    is never overwritten from a plan that reads it.
+    touched.
     """
     spark = targets.spark
     if table not in TABLES:
@@ -68,10 +67,7 @@ def restore(targets: Targets, backup_root: str, table: str, label: str) -> DataF
     ).filter(F.col("id").isNull() | (F.col("n") > 1) | (F.col("len") > MAX_NAME))
     if bad.limit(1).count() > 0:
         raise BadSnapshot(f"snapshot {label} of {table} has NULL or repeated ids or long names")
-    staging = f"{targets.root}/staging/{table}-{label}"
-    snap.withColumn("load_seq", F.lit(0).cast("bigint")).write.mode("overwrite").parquet(claim(staging))
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").partitionBy("load_seq").parquet(claim(targets.path(table)))
+    targets.commit({table: targets.rows(table, snap)}, f"restore-{label}", replace=[table])
     return orphans(targets)
 
 

@@ -28,18 +28,19 @@ def _norm(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path`` (Spark's default one without a scheme), and the path on it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def path_exists(path: str) -> bool:
-    """Whether a file or folder exists; a path without a scheme lies on Spark's default file system."""
+    """Whether a file or folder exists on Spark's file system."""
     spark = SparkSession.getActiveSession()
     if spark is None:
         return "://" in _norm(path) or os.path.exists(_norm(path))
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    fs, found = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
 def track(path: str) -> str:

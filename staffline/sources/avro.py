@@ -2,17 +2,21 @@
 
 Spark's Avro support is addressed by its file-format class name, which needs
 no extra package. Snapshots live at ``<root>/<table>/backup_timestamp=<label>``;
-writing one label replaces only that label's folder.
+writing one label replaces only that label's rows. Nothing is ever deleted: a
+write adds folders and a record that names the current ones.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.session import claim, path_exists
+from staffline.session import ForeignPath, hadoop_path
+from staffline.sources.records import Records
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -28,24 +32,53 @@ class BadLabel(ValueError):
     """A snapshot label that is not of the form yyyyMMdd_HHmmss."""
 
 
+def _current(spark: SparkSession, path: str) -> tuple[Records, int, list[str] | None]:
+    """The records of a dataset, the number of the last one and the folders that it names."""
+    records = Records(spark, path.rstrip("/") + "/_versions")
+    number, record = records.newest()
+    return records, number, None if record is None else record["folders"]
+
+
+def _for_writing(spark: SparkSession, path: str) -> tuple[Records, int, list[str]]:
+    """As ``_current``, for a path that is new, empty or a dataset written here; others are refused."""
+    records, number, folders = _current(spark, path)
+    fs, folder = hadoop_path(spark, path)
+    if not records.numbers():
+        if fs.exists(folder) and len(fs.listStatus(folder)):
+            raise ForeignPath(f"refusing to write to {path}: it holds files that are not versions of a dataset")
+        records.begin()
+    return records, number, folders or []
+
+
 def write_landed(df: DataFrame, path: str, overwrite: str = "static") -> None:
     """Write a dataset partitioned by ``process_date``.
 
     ``static`` replaces everything the path held; ``dynamic`` replaces only
-    the process dates present in ``df``.
+    the process dates present in ``df``. The rows go to new folders and a
+    record then names the current ones, so readers (``read_landed``) see the old
+    dataset or the new one, whichever process wrote them.
     """
-    (
-        df.write.format(AVRO)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy("process_date")
-        .save(claim(path))
-    )
+    spark, path = df.sparkSession, path.rstrip("/")
+    records, number, before = _for_writing(spark, path)
+    version = uuid.uuid4().hex
+    df.withColumn("version", F.lit(version)).write.format(AVRO).mode("append").partitionBy("process_date", "version").save(path)
+    fs, pattern = hadoop_path(spark, f"{path}/process_date=*/version={version}")
+    new = [f"{s.getPath().getParent().getName()}/version={version}" for s in fs.globStatus(pattern) or []]
+    dates = {folder.split("/")[0] for folder in new}
+    kept = [f for f in before if f.split("/")[0] not in dates] if overwrite == "dynamic" else []
+    records.add({"folders": kept + new}, number)
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a landed dataset; ``schema`` keeps process_date as text."""
-    return spark.read.schema(schema).format(AVRO).load(path)
+    """Read the current version of a landed dataset; ``schema`` keeps process_date as text."""
+    records, _, folders = _current(spark, path)
+    reader = spark.read.schema(schema).format(AVRO)
+    if not records.numbers():  # written by a stream, which keeps its own record of complete files
+        return reader.load(path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    path = path.rstrip("/")
+    return reader.option("basePath", path).load([f"{path}/{folder}" for folder in folders]).select(schema.fieldNames())
 
 
 def snapshot_dir(root: str, table: str, label: str) -> str:
@@ -57,17 +90,17 @@ def snapshot_dir(root: str, table: str, label: str) -> str:
 def write_snapshot(df: DataFrame, root: str, table: str, label: str) -> str:
     """Write a full copy of ``df`` under one label, replacing only that label."""
     path = snapshot_dir(root, table, label)
-    df.write.format(AVRO).mode("overwrite").save(claim(path))
+    records, number, _ = _for_writing(df.sparkSession, path)
+    version = f"version={uuid.uuid4().hex}"
+    df.write.format(AVRO).save(f"{path}/{version}")
+    records.add({"folders": [version]}, number)
     return path
 
 
-def snapshot_exists(root: str, table: str, label: str) -> bool:
-    return path_exists(snapshot_dir(root, table, label))
-
-
 def read_snapshot(spark: SparkSession, root: str, table: str, label: str, schema: T.StructType) -> DataFrame:
     """The snapshot with exactly this label, without any backup_timestamp column."""
-    if not snapshot_exists(root, table, label):
+    path = snapshot_dir(root, table, label)
+    _, _, folders = _current(spark, path)
+    if folders is None:
         raise SnapshotMissing(f"no snapshot of {table} labelled {label}")
-    df = spark.read.schema(schema).format(AVRO).load(snapshot_dir(root, table, label))
-    return df.drop("backup_timestamp")
+    return spark.read.schema(schema).format(AVRO).load(f"{path}/{folders[0]}").drop("backup_timestamp")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.plans import landing as LD
 from staffline.plans import loading as L
 from staffline.plans import snapshots as S
 from staffline.sources import avro
+from staffline.sources.records import Records
 from staffline.tables import UnknownTable
 from tests.oracle import duckdb_rows
 
@@ -65,6 +70,13 @@ def test_land_many_statuses(spark, sf01, scratch):
         else:
             assert r.file == inp and r.message
     assert any(r.status == "error" for r in out.values())
+    # On each output path the last successful entry's rows remain.
+    last = {outp: (inp, m, o) for m, o, inp, outp in sorted(req) if out[(m, o)].status == "success"}
+    for outp, (inp, m, o) in last.items():
+        date = duckdb_rows(sf01, f"SELECT process_date FROM landing_requests WHERE manifest_id = {m} AND ord = {o}")[1][0][0]
+        rows = avro.read_landed(spark, f"{scratch}/{outp}", T.StructType([T.StructField("process_date", T.StringType())]))
+        lines = sum(duckdb_rows(sf01, f"SELECT count(*) FROM {t} WHERE source_file = '{inp}'")[1][0][0] for t in ("landed_hires", "landed_jobs", "landed_departments"))
+        assert [(r.process_date, r["count"]) for r in rows.groupBy("process_date").count().collect()] == [(date, lines)]
 
 
 def test_backup_restore_round_trip(spark, sf001, scratch):
@@ -136,3 +148,49 @@ def test_overwrite_refuses_paths_this_run_did_not_create(spark, sf001, scratch):
     with pytest.raises(ForeignPath):
         LD.land_csv(spark, sf001, output_path=foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+SECOND_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from staffline.plans import landing, loading, snapshots
+from staffline.streaming import jobs
+
+data, out = sys.argv[1:]
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").getOrCreate()
+print("landed", landing.land_csv(spark, data, output_path=out + "/silver").count())
+print("many", landing.land_many(spark, data, out + "/many").filter("status = 'success'").count())
+print("backup", [r.rows for r in snapshots.backup_tables(spark, data, "20240101_000000", out + "/backup").collect()])
+targets = loading.Targets(spark, out + "/backup/tables")
+snapshots.restore(targets, out + "/backup/backup", "jobs", "20240101_000000")
+print("jobs", targets.read("jobs").count())
+print("resumed", loading.resume_historical_load(spark, data, out + "/load").filter("status = 'success'").count())
+print("quality", jobs.stream_file_quality(spark, data, out + "/quality", runs=1).agg({"lines": "sum"}).first()[0])
+"""
+
+
+def test_a_later_process_replaces_what_an_earlier_one_wrote(sf001, scratch):
+    results = []
+    for _ in range(2):
+        run = subprocess.run([sys.executable, "-c", SECOND_RUN, sf001, scratch], capture_output=True, text=True, check=False)
+        assert run.returncode == 0, run.stderr[-3000:]
+        results.append(run.stdout)
+    assert results[0] == results[1] and "landed" in results[0]
+
+
+def test_a_stopped_write_leaves_the_old_version(spark, scratch, monkeypatch):
+    # Made-up rows.
+    old = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "id bigint, process_date string")
+    avro.write_landed(old, scratch + "/d")
+    with monkeypatch.context() as broken:
+        broken.setattr(Records, "add", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            avro.write_landed(old.limit(1), scratch + "/d")
+        with pytest.raises(ZeroDivisionError):
+            avro.write_landed(old, scratch + "/new")
+    assert sorted(avro.read_landed(spark, scratch + "/d", old.schema).collect()) == sorted(old.collect())
+    assert avro.read_landed(spark, scratch + "/new", old.schema).count() == 0
+    avro.write_landed(old, scratch + "/new")
+    avro.write_landed(old.limit(0), scratch + "/d")
+    assert sorted(avro.read_landed(spark, scratch + "/new", old.schema).collect()) == sorted(old.collect())
+    assert avro.read_landed(spark, scratch + "/d", old.schema).count() == 0

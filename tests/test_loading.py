@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from staffline.plans import loading as L
@@ -33,10 +34,13 @@ def test_bulk_load_all_matches_sequential(spark, sf01, scratch):
         assert targets.read(t).count() == len(tables[t])
     hires = sorted(targets.read("hired_employees").select("id").rdd.map(lambda r: r.id).collect())
     assert hires == sorted(r[0] for r in tables["hired_employees"])
-    for r in rows.values():
-        assert r.rows_loaded == 0 or r.status == "loaded"
-    quarantined = spark.read.parquet(scratch + "/quarantine/hired_employees").select("source_file").distinct().count()
-    assert quarantined == sum(1 for f, r in rows.items() if r.table_name == "hired_employees" and r.status == "refused")
+    for t in ("departments", "jobs", "hired_employees"):
+        lines = dict(duckdb_rows(sf01, f"SELECT source_file, count(*) FROM {L.LANDED_OF[t]} GROUP BY 1")[1])
+        assert {f: r.rows_read for f, r in rows.items() if r.table_name == t} == lines
+        kept = {f: len(cleaned) for (table, f), cleaned in cleaned_rows(sf01).items() if table == t}
+        assert {f: r.rows_loaded for f, r in rows.items() if r.table_name == t} == {f: kept.get(f, 0) * want[f] for f in lines}
+        quarantined = {r.source_file: r["count"] for r in targets.read(L.quarantine_of(t)).groupBy("source_file").count().collect()}
+        assert quarantined == {f: n for f, n in lines.items() if not want[f]}
 
 
 def _manifest_expected(data_dir):
@@ -81,6 +85,51 @@ def test_resume_equals_uninterrupted(spark, sf01, scratch):
         assert sorted(a.read(t).collect()) == sorted(b.read(t).collect())
 
 
+def test_ledger_of_a_stopped_and_restarted_run(spark, sf01, scratch):
+    rows = L.load_run_ledger(spark, sf01, scratch).orderBy("manifest_id", "ord").collect()
+    requested = duckdb_rows(sf01, "SELECT manifest_id, ord, table_name, input_path FROM load_requests ORDER BY 1, 2")[1]
+    assert [(r.manifest_id, r.ord, r.table_name, r.input_path) for r in rows] == [tuple(r) for r in requested]
+    middle = (len(rows) + 1) // 2
+    assert [(r.run, r.attempts) for r in rows] == [(1 + (i >= middle), 1 + (i == middle)) for i in range(1, len(rows) + 1)]
+    assert all((r.message is None) == (r.status == "success") and (r.rows_loaded == 0 or r.status == "success") for r in rows)
+    assert [r.finished_at for r in rows] == sorted(r.finished_at for r in rows)
+    hires = L.Targets(spark, scratch).read("hired_employees")
+    assert sum(r.rows_loaded for r in rows if r.table_name == "hired_employees") == hires.count() == hires.select("id").distinct().count() > 0
+
+
+def test_a_stop_before_the_record_changes_nothing(spark, sf001, scratch, monkeypatch):
+    lines, targets = L.landed_lines(spark, sf001), L.Targets(spark, scratch)
+    publish = L.Targets.publish
+
+    def stopped(self, staged, replace=(), **facts):
+        if staged:
+            raise L.Interrupted("stopped after all writes")
+        publish(self, staged, replace, **facts)
+
+    monkeypatch.setattr(L.Targets, "publish", stopped)
+    with pytest.raises(L.Interrupted):
+        L.load_all(lines, targets)
+    assert [targets.read(t).count() for t in (*L.TABLES, "ledger")] == [0, 0, 0, 0]
+    monkeypatch.setattr(L.Targets, "publish", publish)
+    L.load_all(lines, targets)
+    plain = L.bulk_targets(spark, sf001, scratch + "/plain")
+    for t in L.TABLES:
+        assert sorted(targets.read(t).collect()) == sorted(plain.read(t).collect())
+        assert targets.last_id(t) == plain.read(t).agg(F.max("id")).first()[0]
+    assert {r.attempts for r in targets.finished().collect()} == {2}
+
+
+def test_a_file_without_kept_lines_loads_once(spark, scratch):
+    # Made-up file: cleaning drops its only line.
+    line = spark.createDataFrame([(1, None, "a.csv", 1)], "id int, department string, source_file string, line_no int")
+    entries = spark.createDataFrame([(n, "departments", "a.csv", True, None) for n in (1, 2)], L.ENTRIES)
+    L.run_entries(lambda t: line, entries.limit(1), L.Targets(spark, scratch), tables=["departments"])
+    ledger = L.run_entries(lambda t: line, entries, L.Targets(spark, scratch), tables=["departments"])
+    assert {r.seq: r.status for r in ledger.collect()} == {1: "loaded", 2: "refused"}
+    both = L.run_entries(lambda t: line, entries, L.Targets(spark, scratch + "/new"), tables=["departments"])
+    assert {r.seq: r.status for r in both.collect()} == {1: "loaded", 2: "refused"}
+
+
 def test_incremental_load_then_nothing(spark, sf01, scratch):
     first = L.incremental_load(spark, sf01, "2021-12-31", scratch)
     n = first.count()
