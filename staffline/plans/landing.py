@@ -7,6 +7,12 @@ NULL, and audit columns record the process date and the write time.
 
 from __future__ import annotations
 
+import hashlib
+import re
+import warnings
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +22,10 @@ from staffline.operators.joins import sized_broadcast
 from staffline.operators.lines import with_audit
 from staffline.plans.manifests import FILE_FIELDS
 from staffline.session import pin_utc, workspace
-from staffline.sources import avro
+from staffline.sources import avro, csv
 from staffline.sources import descriptors as D
 from staffline.sources import landed
+from staffline.tables import spec_for
 
 HIRES_DESCRIPTOR = "schemas/employees_schema.json"
 
@@ -196,3 +203,56 @@ def land_dynamic_overwrite(spark: SparkSession, data_dir: str, output_path: str
     avro.write_landed(bound, output_path, "dynamic")
     return avro.read_landed(spark, output_path, LANDED_HIRES_SCHEMA).drop("load_timestamp")
 
+
+def output_name(path: str) -> str:
+    """A folder name for the dataset of one file: readable, and different for different paths."""
+    return re.sub(r"[^A-Za-z0-9]+", "-", path)[-80:] + "-" + hashlib.sha256(path.encode()).hexdigest()[:12]
+
+
+def land_files(spark: SparkSession, paths: Sequence[str], descriptor: str, root: str) -> T.StructType:
+    """Land CSV files with the fields of a JSON descriptor file, each as a dataset of its own below ``root``.
+
+    The date folder in a file's path is its process date. All files are read in
+    one scan and written in one job. A missing file, a path without a date or an
+    unfit descriptor is refused before anything is written. Returns the datasets' schema.
+    """
+    try:
+        fields = csv.read_descriptor(spark, descriptor)
+    except D.InvalidDescriptor as exc:
+        raise LandingError(str(exc)) from exc
+    if missing := csv.missing_files(spark, paths):
+        raise LandingError("file not found: " + ", ".join(missing[:5]))
+    names = [f"_{i}" for i in range(len(fields))]
+    outputs = spark.createDataFrame([(p, output_name(p)) for p in paths], "source_file string, output string")
+    outputs = outputs.withColumn("process_date", process_date_of("source_file").cast("string"))
+    if undated := outputs.filter("process_date IS NULL").limit(5).collect():
+        raise LandingError("no date folder in: " + ", ".join(r.source_file for r in undated))
+    lines = csv.read_lines(spark, paths, names).join(sized_broadcast(outputs), "source_file")
+    bound = D.bind(lines, names, fields, keep=["output", "process_date"]).withColumn("load_timestamp", F.current_timestamp())
+    avro.write_datasets(bound, root)
+    return _schema_for(fields)
+
+
+def land_csv_files(
+    spark: SparkSession, files: dict[str, Sequence[str]], descriptors: dict[str, str], root: str | None = None
+) -> DataFrame:
+    """Land the CSV ``files`` of each table as its descriptor file says, and return the rows of all datasets.
+
+    A table whose descriptor is missing or unfit lands nothing; the others do.
+    """
+    pin_utc(spark)
+    root = (root or workspace(spark, "land-files")).rstrip("/")
+    landed_rows = [spark.createDataFrame([], "table_name string, id bigint, name string, datetime timestamp_ntz, department_id bigint, job_id bigint, process_date string")]
+    for table, paths in files.items():
+        try:
+            schema = land_files(spark, paths, descriptors.get(table, ""), f"{root}/{table}")
+        except LandingError as exc:
+            if not isinstance(exc.__cause__, D.InvalidDescriptor):
+                raise
+            warnings.warn(f"{table} lands nothing: {exc}", stacklevel=2)
+            continue
+        rows = avro.read_datasets(spark, f"{root}/{table}", schema).withColumn("table_name", F.lit(table))
+        name = spec_for(table).name_column
+        rows = rows.withColumnRenamed(name, "name") if name in rows.columns else rows
+        landed_rows.append(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in landed_rows[0].columns]))
+    return reduce(DataFrame.unionByName, landed_rows)

@@ -23,10 +23,10 @@ from staffline.operators.cleaning import hire_is_clean
 from staffline.operators.joins import sized_broadcast
 from staffline.operators.sequence import number_rows
 from staffline.session import checkpoint_root, pin_utc, workspace
+from staffline.sources import csv, landed
 from staffline.sources import descriptors as D
-from staffline.sources import landed
 from staffline.sources.store import Store
-from staffline.tables import SPECS
+from staffline.tables import MAX_NAME, SPECS
 
 TABLES = ("departments", "jobs", "hired_employees")
 LANDED_OF = {"departments": "landed_departments", "jobs": "landed_jobs", "hired_employees": "landed_hires"}
@@ -481,3 +481,104 @@ def _dated_hires_entries(
     return numbered.select(
         "seq", "table_name", "file", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("message")
     ).checkpoint()
+
+
+def table_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of departments, jobs and hires in one shape: columns that a table lacks are NULL."""
+    parts = []
+    for table, rows in tables.items():
+        rows = rows.withColumnRenamed(NAME_OF[table], "name").withColumn("table_name", F.lit(table))
+        columns = ("table_name", *TARGET_SCHEMAS["hired_employees"].fieldNames())
+        parts.append(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def csv_lines(spark: SparkSession, files: dict[str, Sequence[str]]) -> Lines:
+    """The lines of CSV files in the shape of landed tables; they have no line numbers."""
+
+    def lines(table: str) -> DataFrame:
+        columns = [c for c, _ in SPECS[table].fields]
+        text = csv.read_lines(spark, files.get(table, []), columns)
+        typed = [D.convert(F.col(c), k).alias(c) if k == "integer" else F.col(c) for c, k in SPECS[table].fields]
+        return text.select(*typed, "source_file", F.lit(None).cast("int").alias("line_no"))
+
+    return lines
+
+
+def load_csv_files(
+    spark: SparkSession, files: dict[str, Sequence[str]], descriptors: dict[str, str], root: str | None = None
+) -> DataFrame:
+    """Migrate CSV ``files`` into the three tables, parents first, and return the tables' rows.
+
+    ``files`` and ``descriptors`` give the CSV paths and the JSON descriptor path
+    by table. A missing file, and every file of a table whose descriptor is
+    missing or differs from the table, is refused like one that breaks the load rules.
+    """
+    pin_utc(spark)
+    targets = Targets(spark, root or workspace(spark, "load-files"))
+    entries, present = [], {}
+    for table in TABLES:
+        problem = None
+        try:
+            fields = csv.read_descriptor(spark, descriptors.get(table, ""))
+            if [(f.name, f.type) for f in fields] != list(SPECS[table].fields):
+                problem = "descriptor columns differ from the table's"
+        except D.InvalidDescriptor as exc:
+            problem = f"invalid descriptor: {exc}"
+        paths = sorted(set(files.get(table, [])))
+        missing = set(csv.missing_files(spark, paths))
+        present[table] = [p for p in paths if p not in missing]
+        for path in paths:
+            message = "file not found" if path in missing else problem
+            entries.append((len(entries) + 1, table, path, message is None, message))
+    load_all(csv_lines(spark, present), targets, entries=spark.createDataFrame(entries, ENTRIES))
+    return table_rows({t: targets.read(t) for t in TABLES})
+
+
+def salvaged(lines: DataFrame, table: str, targets: Targets, parents: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined lines with the first ``reason`` that keeps each out of its table; NULL for those that may enter.
+
+    Of several lines that could take an id, the first by file and line number does.
+    """
+    once = lines.dropDuplicates(["source_file", "line_no"]).drop("reason").withColumn("instant", parse_instant("datetime"))
+    hire = table == "hired_employees"
+    clean = hire_is_clean("instant") if hire else F.col("name").isNotNull()
+    reason = F.when(~clean, "dropped").when(F.col("id").isNull(), "id_missing").when(F.length("name") > MAX_NAME, "name_too_long")
+    for column, parent in (("department_id", "departments"), ("job_id", "jobs")) if hire else ():
+        known = parents[parent].select(F.col("id").alias(column)).distinct().withColumn(f"has_{column}", F.lit(True))
+        once = once.join(sized_broadcast(known), column, "left")
+        reason = reason.when(F.col(column).isNotNull() & F.col(f"has_{column}").isNull(), column.replace("_id", "_unknown"))
+    judged = once.withColumn("reason", reason).checkpoint()
+    place = F.struct("source_file", "line_no")
+    able = judged.filter("reason IS NULL").groupBy("id").agg(F.min(place).alias("first"))
+    able = able.join(targets.read(table).select("id"), "id", "left_anti")
+    taken = F.when(F.col("first").isNull() | (F.col("first") != place), "id_taken")
+    return judged.join(able, "id", "left").withColumn("reason", F.coalesce("reason", taken)).drop("first")
+
+
+def salvage(targets: Targets) -> DataFrame:
+    """Load the good lines of the quarantine and keep the others there with their reasons; one row per line.
+
+    The three tables and the quarantine change together. A second call adds nothing.
+    """
+    checkpoint_root(targets.spark)
+    added, kept, report = {}, {}, []
+    parents = {}
+    for table in TABLES:
+        lines = salvaged(targets.read(quarantine_of(table)), table, targets, parents).checkpoint()
+        good = lines.filter("reason IS NULL").drop("datetime").withColumnRenamed("instant", "datetime")
+        rows = good.withColumnRenamed("name", NAME_OF[table]).select(TARGET_SCHEMAS[table].fieldNames())
+        parents[table] = targets.read(table).select("id").unionByName(rows.select("id"))
+        added[table] = targets.rows(table, rows)
+        kept[quarantine_of(table)] = lines.filter("reason IS NOT NULL")
+        report.append(lines.select(F.lit(table).alias("table_name"), "source_file", "line_no", "id", "reason"))
+    targets.commit(added | kept, f"salvage-{uuid.uuid4().hex}", replace=list(kept))
+    return reduce(DataFrame.unionByName, report)
+
+
+def salvage_refused_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Migrate every landed file, then load the good lines of those that were refused whole."""
+    pin_utc(spark)
+    targets = Targets(spark, root or workspace(spark, "salvage"))
+    load_all(landed_lines(spark, data_dir), targets)
+    return salvage(targets)

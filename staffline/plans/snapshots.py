@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators import checks
-from staffline.plans.loading import TABLES, TARGET_SCHEMAS, Targets, bulk_targets
+from staffline.operators import checks, loads, requests
+from staffline.plans import inserts
+from staffline.plans.loading import TABLES, TARGET_SCHEMAS, Targets, bulk_targets, table_rows
 from staffline.session import pin_utc, workspace
-from staffline.sources import avro
+from staffline.sources import avro, landed
+from staffline.sources.store import Store
 from staffline.tables import MAX_NAME, UnknownTable
 
 
@@ -91,3 +93,73 @@ def diff(current: DataFrame, snapshot: DataFrame, key: str = "id") -> DataFrame:
         .when(~F.col("cur").eqNullSafe(F.col("old")), F.lit("changed"))
     )
     return both.select(key, change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def before_last_load(targets: Targets, table: str) -> DataFrame:
+    """A table as it stood before the last file that was loaded into it."""
+    last = targets.finished().filter((F.col("table_name") == table) & (F.col("status") == loads.LOADED)).agg(F.max("seq")).first()[0]
+    return Store.read_parts(targets, table, targets.parts(table)).filter(F.col("load_seq") < F.lit(last)).drop("load_seq")
+
+
+def restore_orphans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The hires' references that are missing once departments and jobs return to older snapshots.
+
+    Each snapshot is one file older than the migrated table. The hires stay as they are.
+    """
+    pin_utc(spark)
+    root, label = root or workspace(spark, "restore-orphans"), "20240101_000000"
+    targets = bulk_targets(spark, data_dir, root + "/tables")
+    for table in ("departments", "jobs"):
+        avro.write_snapshot(before_last_load(targets, table), root + "/backup", table, label)
+    for table in ("departments", "jobs"):
+        restore(targets, root + "/backup", table, label)
+    return orphans(targets)
+
+
+def label_time(label: str) -> dt.datetime:
+    return dt.datetime.strptime(label, "%Y%m%d_%H%M%S")
+
+
+def recover(targets: Targets, backup_root: str, reqs: DataFrame, at: dt.datetime, label: str | None = None) -> None:
+    """Make the three tables what they were at the UTC instant ``at``, all of them or none.
+
+    Starts from the snapshot ``label``, by default the newest of all three tables
+    that is not later, and applies the insert requests received since. A snapshot
+    holds the requests received before the time that its label names.
+    """
+    spark = targets.spark
+    common = set.intersection(*(set(avro.snapshot_labels(spark, backup_root, t)) for t in TABLES))
+    usable = sorted(known for known in common if label_time(known) <= at and label in (None, known))
+    if not usable:
+        raise avro.SnapshotMissing(f"no snapshot of all tables up to {at}")
+    tables = {t: avro.read_snapshot(spark, backup_root, t, usable[-1], TARGET_SCHEMAS[t]) for t in TABLES}
+    received = F.col("received_at").cast("timestamp_ntz")
+    since = reqs.filter((received >= F.lit(label_time(usable[-1])).cast("timestamp_ntz")) & (received <= F.lit(at).cast("timestamp_ntz")))
+    added = requests.apply_requests(since, tables["departments"], tables["jobs"], tables["hired_employees"].select("id"))
+    for table, key in (("departments", "departments"), ("jobs", "jobs"), ("hired_employees", "hires")):
+        tables[table] = targets.rows(table, tables[table].unionByName(added[key].select(tables[table].columns)))
+    targets.commit(tables, f"recovered-{at.isoformat()}", replace=TABLES)
+
+
+def point_in_time_restore(
+    spark: SparkSession, data_dir: str, at: str = "2024-07-01T00:00:00", second_snapshot: str = "20240401_000000",
+    label: str | None = None, root: str | None = None,
+) -> DataFrame:
+    """The rows of all three tables as they stood at an instant, rebuilt from a snapshot and the requests since.
+
+    The migrated tables are snapshotted before the first request and once more on
+    the way; then every request applies, and the tables go back to ``at``.
+    """
+    pin_utc(spark)
+    root = root or workspace(spark, "point-in-time")
+    targets = bulk_targets(spark, data_dir, root + "/tables")
+    reqs = landed.insert_requests(spark, data_dir)
+    first = reqs.agg(F.min("received_at")).first()[0] or label_time(second_snapshot)
+    backup(targets, root + "/backup", min(first, label_time(second_snapshot), dt.datetime.fromisoformat(at)).strftime("%Y%m%d_%H%M%S"))
+    early = F.col("received_at").cast("timestamp_ntz") < F.lit(label_time(second_snapshot)).cast("timestamp_ntz")
+    inserts.apply_to_targets(spark, reqs.filter(early), targets, "early-requests")
+    backup(targets, root + "/backup", second_snapshot)
+    inserts.apply_to_targets(spark, reqs.filter(~early), targets, "late-requests")
+    recover(targets, root + "/backup", reqs, dt.datetime.fromisoformat(at), label)
+    rows = table_rows({t: targets.read(t) for t in TABLES})
+    return rows.withColumns({c: F.col(c).cast("int") for c in ("department_id", "job_id")})

@@ -34,6 +34,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, found = hadoop_path(spark, path)
+    stream = fs.open(found)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def path_exists(path: str) -> bool:
     """Whether a file or folder exists on Spark's file system."""
     spark = SparkSession.getActiveSession()

@@ -24,6 +24,13 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 LABEL_PATTERN = re.compile(r"^\d{8}_\d{6}$")
 
 
+def snapshot_labels(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The labels under which complete snapshots of a table exist, oldest first."""
+    fs, pattern = hadoop_path(spark, f"{root.rstrip('/')}/{table}/backup_timestamp=*")
+    labels = [status.getPath().getName().split("=")[1] for status in fs.globStatus(pattern) or []]
+    return sorted(label for label in labels if _current(spark, snapshot_dir(root, table, label))[2] is not None)
+
+
 class SnapshotMissing(LookupError):
     """No snapshot exists for the requested table and label."""
 
@@ -69,6 +76,34 @@ def write_landed(df: DataFrame, path: str, overwrite: str = "static") -> None:
     records.add({"folders": kept + new}, number)
 
 
+def write_datasets(df: DataFrame, root: str) -> None:
+    """Write one dataset for each value of ``output``, at ``<root>/output=<value>``, in a single job.
+
+    Each is a dataset as ``write_landed`` makes it, and replaces what its path held.
+    """
+    spark, root, version = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex
+    df.withColumn("version", F.lit(version)).write.format(AVRO).mode("append").partitionBy("output", "process_date", "version").save(root)
+    fs, pattern = hadoop_path(spark, f"{root}/output=*/process_date=*/version={version}")
+    folders: dict[str, list[str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        date = status.getPath().getParent()
+        folders.setdefault(date.getParent().getName(), []).append(f"{date.getName()}/version={version}")
+    for output, new in folders.items():
+        records = Records(spark, f"{root}/{output}/_versions")
+        records.add({"folders": new}, records.newest()[0])
+
+
+def read_datasets(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The current rows of all datasets under ``root`` that ``write_datasets`` made."""
+    root = root.rstrip("/")
+    fs, pattern = hadoop_path(spark, f"{root}/output=*")
+    outputs = [status.getPath().getName() for status in fs.globStatus(pattern) or []]
+    paths = [f"{root}/{output}/{folder}" for output in outputs for folder in _current(spark, f"{root}/{output}")[2] or []]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(AVRO).option("basePath", root).load(paths).select(schema.fieldNames())
+
+
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the current version of a landed dataset; ``schema`` keeps process_date as text."""
     records, _, folders = _current(spark, path)

@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from staffline.session import hadoop_path
+from staffline.session import hadoop_path, read_text
 
 
 class ConcurrentWrite(RuntimeError):
@@ -42,10 +42,7 @@ class Records:
         """The number of the last record and the content of the last complete one (None if there is none)."""
         numbers = self.numbers()
         for number in reversed(numbers):
-            fs, path = hadoop_path(self.spark, f"{self.folder}/{number:09d}.json")
-            stream = fs.open(path)
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            stream.close()
+            text = read_text(self.spark, f"{self.folder}/{number:09d}.json")
             if text.endswith("\n"):  # a writer that stopped halfway leaves no line end
                 return numbers[-1], json.loads(text)
         return (numbers[-1] if numbers else 0), None
