@@ -19,8 +19,9 @@ import unicodedata
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from hashlib import sha256
 from pathlib import Path
 
 import pandas as pd
@@ -36,10 +37,10 @@ from staffline.llm.memo import Memo
 _COUNTED_AT_ONCE = 400_000
 
 
-@lru_cache(1)
-def _word_pattern() -> re.Pattern:
+def word_pattern() -> str:
+    """How the vocabulary splits lower-case text into words."""
     letter, number = category_class("L"), category_class("N")
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{WHITE_SPACE}{letter}{number}]+")
+    return f"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{WHITE_SPACE}{letter}{number}]+"
 
 
 # No piece of the split pattern holds white space, so texts are cut there first.
@@ -50,10 +51,14 @@ class WordEncoder:
     """Encodes texts with a word-level vocabulary: lower case, words end in a marker."""
 
     def __init__(self, merges: Merges, lexicon_name: str | None = None):
-        self.merges, self.lexicon_name = merges, lexicon_name
+        self.merges, self.lexicon_name, self.pattern = merges, lexicon_name, word_pattern()
 
     def __getstate__(self) -> dict:
-        return {"merges": self.merges, "lexicon_name": self.lexicon_name}
+        return {"merges": self.merges, "lexicon_name": self.lexicon_name, "pattern": self.pattern}
+
+    @cached_property
+    def _split(self) -> Callable[[str], list[str]]:
+        return re.compile(self.pattern).findall
 
     @cached_property
     def _lexicon(self) -> Lexicon | None:
@@ -87,7 +92,7 @@ class WordEncoder:
             text = unicodedata.normalize("NFC", text)
             if "Σ" in text:  # lower() would write another letter at a word's end
                 text = text.replace("Σ", "σ")
-        return _word_pattern().findall(text.lower())
+        return self._split(text.lower())
 
     def merge_word(self, word: str) -> list[int]:
         shown = self._bytes
@@ -180,15 +185,23 @@ def decode_column(spark: SparkSession, encoder: WordEncoder, ids: Column) -> Col
     return decode(ids)
 
 
+def digest_column(spark: SparkSession, encoder: WordEncoder, text: Column) -> Column:
+    """A struct of ``n_tokens`` and the SHA-256 of the packed ids and of the decoded text; neither leaves the task."""
+    shared = spark.sparkContext.broadcast(encoder)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        encode, decode, rows = shared.value.encode, shared.value.decode, []
+        for value in texts:
+            ids = encode(value)
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decode(ids).encode("utf-8", "replace")).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document; ids and texts are returned as digests."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     encoder = build_encoder(docs, "text", tokenizer_file(tokenizer, "word_bpe_49k.json"))
-    encoded = docs.select("doc_id", encode_column(spark, encoder, F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_column(spark, encoder, F.col("ids")).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return docs.select("doc_id", digest_column(spark, encoder, F.col("text")).alias("d")).select("doc_id", "d.*")

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import cached_property, lru_cache
+from collections.abc import Callable
+from functools import cached_property
 from itertools import accumulate
 
 import pandas as pd
@@ -30,21 +31,25 @@ from staffline.llm.memo import Memo
 _runs = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
 
 
-@lru_cache(1)
-def _piece_pattern() -> re.Pattern:
+def piece_pattern() -> str:
+    """How the vocabulary splits text into pieces."""
     letter, number, space = category_class("L"), category_class("N"), WHITE_SPACE
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
+    return f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
 
 
 class PrefixCounter:
     """Counts the tokens of texts and of their prefixes."""
 
     def __init__(self, merges: Merges):
-        self.merges = merges
+        self.merges, self.pattern = merges, piece_pattern()
         self.longest = max(map(len, merges.vocab))
 
     def __getstate__(self) -> dict:
-        return {"merges": self.merges, "longest": self.longest}
+        return {"merges": self.merges, "pattern": self.pattern, "longest": self.longest}
+
+    @cached_property
+    def _split(self) -> Callable[[str], list[str]]:
+        return re.compile(self.pattern).findall
 
     @cached_property
     def _bytes(self) -> list[str]:
@@ -65,7 +70,7 @@ class PrefixCounter:
 
     @cached_property
     def _counts(self) -> Memo:
-        pieces, split = self._pieces, _piece_pattern().findall
+        pieces, split = self._pieces, self._split
         return Memo(lambda run: sum([pieces[p] for p in split(run)]))
 
     def prefix_counts(self, piece: str) -> list[int]:
@@ -98,7 +103,7 @@ class PrefixCounter:
         Bytes of a cut character are not counted.
         """
         special = self.merges.special
-        pieces = [p for part in self._parts(text or "") for p in ([part] if part in special else _piece_pattern().findall(part))]
+        pieces = [p for part in self._parts(text or "") for p in ([part] if part in special else self._split(part))]
         counts = list(accumulate((1 if p in special else self._pieces[p] for p in pieces), initial=0))
         whole = bisect_right(counts, budget) - 1
         fits = sum(len(p.encode("utf-8", "replace")) for p in pieces[:whole])
