@@ -93,9 +93,29 @@ def test_requests_that_need_new_ids(spark):
 
 
 def test_insert_batch_returns_added_rows(spark, sf001, scratch):
-    out = I.insert_batch(spark, sf001, root=scratch)
-    kinds = {r.kind for r in out.collect()}
-    assert kinds <= {"department", "job", "hire"}
+    for table in ("landed_departments", "landed_jobs", "landed_hires"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{scratch}/in/{table}.parquet")
+    targets = I.bulk_targets(spark, sf001, scratch + "/before")
+    last = {t: targets.read(t).agg({"id": "max"}).first()[0] for t in ("departments", "jobs", "hired_employees")}
+    known, job = targets.read("departments").first(), targets.read("jobs").first().id
+    # Made-up requests: a known and a new department, a new job and two hires; the second one breaks a rule.
+    hires = [(None, "Ana Diaz", "2024-05-01T10:00:00Z", known.id, job), (None, "Bo Lee", "2024-05-02 11:00:00", last["departments"] + 1, job)]
+    rows = [
+        (1, "2024-05-03 00:00:00", [(None, known.department), (None, "Brand New Unit")], [(None, "Brand New Job")], hires),
+        (2, "2024-05-04 00:00:00", [(None, "x")], [], hires),
+    ]
+    schema = spark.read.parquet(f"{sf001}/insert_requests.parquet").schema
+    text = spark.createDataFrame(rows, "request_id bigint, received_at string, departments array<struct<id int, department string>>, jobs array<struct<id int, job string>>, hired_employees array<struct<id bigint, name string, datetime string, department_id bigint, job_id bigint>>")
+    text.select(*[text[f.name].cast(f.dataType) for f in schema]).write.parquet(scratch + "/in/insert_requests.parquet")
+    out = I.insert_batch(spark, scratch + "/in", root=scratch + "/a").collect()
+    assert sorted((r.kind, r.id, r.name, str(r.datetime), r.department_id, r.job_id) for r in out) == [
+        ("department", last["departments"] + 1, "Brand New Unit", "None", None, None),
+        ("hire", last["hired_employees"] + 1, "Ana Diaz", "2024-05-01 10:00:00", known.id, job),
+        ("hire", last["hired_employees"] + 2, "Bo Lee", "2024-05-02 11:00:00", last["departments"] + 1, job),
+        ("job", last["jobs"] + 1, "Brand New Job", "None", None, None),
+    ]
+    assert I.insert_batch(spark, scratch + "/in", request_id=2, root=scratch + "/b").count() == 0
+
 
 
 def test_rejection_reasons_agree_with_outcomes(spark, sf01):
