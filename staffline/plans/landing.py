@@ -195,6 +195,8 @@ def land_dynamic_overwrite(spark: SparkSession, data_dir: str, output_path: str
     hires = landed.landed_hires(spark, data_dir).withColumn(
         "process_date", process_date_of(F.col("source_file")).cast("string")
     )
+    if undated := hires.filter("process_date IS NULL").select("source_file").distinct().limit(5).collect():
+        raise LandingError("no date folder in: " + ", ".join(r.source_file for r in undated))
     winners = hires.groupBy("process_date").agg(F.max("source_file").alias("source_file"))
     rows = hires.join(winners, ["process_date", "source_file"], "left_semi")
     bound = D.bind(rows, FILE_FIELDS["landed_hires"], fields, keep=["process_date"]).withColumn(
