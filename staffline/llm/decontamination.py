@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.llm.checkpoints import checkpointed
+from staffline.llm.checkpoints import checkpointed, stored
 from staffline.llm.frequencies import cell, cell_counts, dense
 from staffline.llm.words import lower_ascii, split_words
 
@@ -105,4 +105,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no window of any item; rows without an id stay."""
-    return docs.join(contamination(docs, items, window).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    windows = checkpointed(item_windows(items, window))
+    found = stored(find_windows(docs.select("doc_id", "text"), windows).select("doc_id").distinct())  # by its size Spark picks the join
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
