@@ -170,7 +170,7 @@ def alike(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
 def with_drawn(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of each member of a meeting with one drawn at random, if they may be alike."""
-    drawn = members.groupBy("meeting").agg(F.min_by(F.struct("id", "sketch"), F.xxhash64("id")).alias("drawn"))
+    drawn = members.groupBy("meeting").agg(F.min_by(F.struct("id", "sketch"), F.xxhash64("meeting", "id")).alias("drawn"))
     other = (F.col("m.meeting") == F.col("d.meeting")) & (F.col("m.id") != F.col("d.drawn.id"))
     joined = members.alias("m").join(drawn.alias("d"), other & may_be_alike(F.col("m.sketch"), F.col("d.drawn.sketch"), threshold))
     return joined.select(F.least("m.id", "d.drawn.id").alias("src"), F.greatest("m.id", "d.drawn.id").alias("dst"))
@@ -189,19 +189,19 @@ def rarest_shingles(members: DataFrame, bags: DataFrame, threshold: float) -> Da
     alone come first and are left out, as nobody else has them.
     """
     mixed = members.groupBy("meeting").agg((F.min("label") < F.max("label")).alias("mixed")).filter("mixed")
-    texts = stored(members.join(mixed, "meeting").select("id").distinct())
-    each = texts.join(bags, "id").select("id", F.size("bag").alias("n"), F.explode("bag").alias("code"))
+    texts = stored(members.join(mixed, "meeting").select("id", "sketch").dropDuplicates(["id"]))
+    each = texts.select("id").join(bags, "id").select("id", F.size("bag").alias("n"), F.explode("bag").alias("code"))
     shared = each.groupBy("code").agg(F.count("*").alias("texts")).filter("texts > 1")
     ordered = each.join(shared, "code").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "code"))).alias("codes"))
     number = F.greatest(F.size("codes") - F.ceil(F.col("n") * threshold - 1e-9) + 1, F.lit(0)).cast("int")
     first = ordered.select("id", "n", F.size("codes").alias("shared"), F.posexplode(F.slice("codes", F.lit(1), number)).alias("i", "s"))
-    return first.select("id", "n", (F.col("shared") - F.col("i")).alias("rest"), "s.code")
+    return first.select("id", "n", (F.col("shared") - F.col("i")).alias("rest"), "s.code").join(texts, "id")
 
 
 def _meet(threshold: float) -> Column:
-    """Whether texts ``a`` and ``b`` share a shingle, are of different classes and have fitting sizes."""
-    sizes = F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - 1e-9
-    return (F.col("a.code") == F.col("b.code")) & (F.col("a.label") != F.col("b.label")) & sizes
+    """Whether texts ``a`` and ``b`` share a shingle, are of different classes and may be alike by their sketches."""
+    other = (F.col("a.code") == F.col("b.code")) & (F.col("a.label") != F.col("b.label"))
+    return other & may_be_alike(F.col("a.sketch"), F.col("b.sketch"), threshold)
 
 
 def _pair() -> tuple[Column, Column]:
@@ -210,7 +210,7 @@ def _pair() -> tuple[Column, Column]:
 
 def with_one(shingled: DataFrame, threshold: float) -> DataFrame:
     """Pairs of each text with one drawn text for each of its ``shingled`` rows."""
-    drawn = shingled.groupBy("code").agg(F.min_by(F.struct("id", "n", "label"), F.xxhash64("id")).alias("d")).select("code", "d.*")
+    drawn = shingled.groupBy("code").agg(F.min_by(F.struct("id", "label", "sketch"), F.xxhash64("code", "id")).alias("d")).select("code", "d.*")
     return drawn.alias("a").join(shingled.alias("b"), _meet(threshold)).select(*_pair())
 
 
@@ -261,7 +261,7 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = signed.join(copies.select("id"), signed.doc_id == F.col("id")).select("id", "sketch", F.explode("bands").alias("meeting"))
     several = texts.groupBy("meeting").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(texts.join(several, "meeting"))
-    wanted = members.select("id").distinct()
+    wanted = stored(members.select("id").distinct())  # few ids of known size: Spark need not shuffle the texts for them
     bags = stored(docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", bag_column(F.coalesce("text", F.lit(""))).alias("bag")))
 
     small = members.filter(F.col("n") <= SMALL)
@@ -293,7 +293,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without those that resemble an earlier one of their class; rows without an id stay."""
     classes = stored(with_classes(docs.filter("doc_id IS NOT NULL"), threshold))
-    left = docs.join(classes.filter("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(classes.filter("doc_id != class_id").select("doc_id"))  # by its size Spark picks the join
+    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     repeated = stored(classes.groupBy("doc_id", "digest").count().filter("count > 1").select("doc_id").distinct())
     if repeated.isEmpty():
         return left
