@@ -79,12 +79,12 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The later lines (``at``) of those ``pairs`` whose sets reach the threshold when compared in full."""
-    pairs = stored(pairs.distinct())  # a stored table has a known size, by which Spark picks the joins
-    later = sets.select("at", "codes").join(pairs, "at")
-    earlier = sets.select(F.col("at").alias("earlier"), F.col("codes").alias("others")).join(pairs, "earlier")
-    common = F.size(F.array_intersect("codes", "others"))
-    alike = common >= threshold * (F.size("codes") + F.size("others") - common) - 1e-9
-    return later.join(earlier, ["earlier", "at"]).filter(alike).select("at").distinct()
+    pairs = stored(pairs.distinct()).alias("p")  # a stored table has a known size, by which Spark picks the joins
+    codes = sets.select("at", "codes")  # without renaming, so both joins read one shuffle of it
+    both = pairs.join(codes.alias("a"), F.col("p.earlier") == F.col("a.at")).join(codes.alias("b"), F.col("p.at") == F.col("b.at"))
+    common = F.size(F.array_intersect("a.codes", "b.codes"))
+    alike = common >= threshold * (F.size("a.codes") + F.size("b.codes") - common) - 1e-9
+    return both.filter(alike).select("p.at").distinct()
 
 
 def near_first_lines(sets: DataFrame, threshold: float) -> DataFrame:
@@ -107,20 +107,24 @@ def matching_lines(sets: DataFrame, threshold: float) -> DataFrame:
     The shorter set of a match has one of its first words among the first words
     of the longer one; the shorter one needs to show only about half as many.
     """
+    # A shorter set only has equal matches, and equal sets are one already.
+    sets = sets.filter(F.col("n") >= threshold * (F.col("n") + 1) - 1e-9)
     found = stored(near_first_lines(sets, threshold))
     settled = found.select("at", F.lit(True).alias("settled"))
-    known = sets.join(settled, "at", "left").withColumn("open", F.col("settled").isNull())
 
-    def first_words(least_common: float) -> DataFrame:
-        number = F.col("n") - F.ceil(least_common * F.col("n") - 1e-9) + 1
-        return known.select("at", "n", "low", "high", "open", F.posexplode(F.slice("codes", F.lit(1), number.cast("int"))).alias("i", "code"))
+    def first_words(least_common: float, n: Column) -> Column:
+        return n - F.ceil(least_common * n - 1e-9) + 1
 
-    short, long = first_words(2 * threshold / (1 + threshold)).alias("a"), first_words(threshold).alias("b")
+    first = F.slice("codes", F.lit(1), first_words(threshold, F.col("n")).cast("int")).alias("first")
+    known = sets.select("at", "n", "low", "high", first).join(settled, "at", "left")
+    words = known.select("at", "n", "low", "high", F.col("settled").isNull().alias("open"), F.posexplode("first").alias("i", "code"))
     na, nb, ia, ib = F.col("a.n"), F.col("b.n"), F.col("a.i"), F.col("b.i")
     shorter = (na < nb) | ((na == nb) & (F.col("a.at") < F.col("b.at")))
     room = (na >= threshold * nb - 1e-9) & (F.least(ia, ib) + F.least(na - ia, nb - ib) >= _needed(na, nb, threshold))
     later_open = F.when(F.col("a.at") < F.col("b.at"), F.col("b.open")).otherwise(F.col("a.open"))
-    met = short.join(long, (F.col("a.code") == F.col("b.code")) & shorter & room & later_open & _may_match("a", "b", threshold))
+    # As a condition on both sides it is checked after the shuffle, so both sides read the same one.
+    early = F.when(shorter, ia < first_words(2 * threshold / (1 + threshold), na)).otherwise(False)
+    met = words.alias("a").join(words.alias("b"), (F.col("a.code") == F.col("b.code")) & early & room & later_open & _may_match("a", "b", threshold))
     pairs = met.select(F.least("a.at", "b.at").alias("earlier"), F.greatest("a.at", "b.at").alias("at"))
     return found.union(verified(pairs, sets, threshold))
 
