@@ -145,12 +145,14 @@ def _stays(line: Column, nth: Column) -> Column:
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without repeated lines; those of which no word is left go."""
-    joined = docs.join(kept_lines(docs, threshold), "doc_id", "left")
+    # Other columns travel in a struct, so that none can clash with the names used here.
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    joined = rows.join(kept_lines(docs, threshold), "doc_id", "left")
     text = F.array_join(F.filter(F.split("text", "\n"), _stays), "\n")
     changed = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(text)
     had_words = F.size(split_words(F.col("text"))) > 0
     left = joined.filter(F.col("doc_id").isNull() | F.col("kept").isNotNull() | ~had_words)
-    return left.select(*(changed.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return left.select(*(changed.alias("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

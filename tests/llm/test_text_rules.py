@@ -77,6 +77,14 @@ def test_repeated_lines(spark, sf001):
     assert {r.doc_id: r.kept_lines for r in line_dedup.repeated_lines(spark, sf001).collect()} == {d: kept[d] for d, _ in documents(spark, sf001)}
 
 
+def test_repeated_lines_beside_columns_of_any_name(spark):
+    rows = [(1, "one two three four five\nonly here", 7, "a"), (2, "one two three four five\nand there", None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, others string")
+    left = line_dedup.without_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [rows[0], (2, "and there", None, "b")]
+
+
 def test_near_duplicate_classes(spark, sf001):
     bags, named = {}, {}
     for doc_id, text in documents(spark, sf001):
