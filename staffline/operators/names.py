@@ -42,6 +42,13 @@ def canonical_ids(landed_dimension: DataFrame, name_column: str) -> DataFrame:
     )
 
 
+def merged_ids(dimension: DataFrame, name_column: str) -> DataFrame:
+    """Each ``id`` whose name has the normal form of a smaller id's name, with the smallest such ``kept_id``."""
+    keyed = dimension.select("id", normal_name(F.col(name_column)).alias("normal_name"))
+    kept = keyed.groupBy("normal_name").agg(F.min("id").alias("kept_id"))
+    return keyed.join(kept, "normal_name").filter("id > kept_id").select("id", "kept_id")
+
+
 def _deletions(word: F.Column) -> F.Column:
     """Every string made by deleting one character, tagged with its position."""
     positions = F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))

@@ -248,10 +248,10 @@ def apply_requests(
     new_d = firsts_all.filter(F.col("kind") == "department")
     new_j = firsts_all.filter(F.col("kind") == "job")
     added_d = number_after(new_d, ["rseq", "pos"], base_d).select(
-        F.col("id"), F.col("name").alias("department"), "rseq"
+        F.col("id"), F.col("name").alias("department"), "rseq", "pos"
     ).checkpoint()
     added_j = number_after(new_j, ["rseq", "pos"], base_j).select(
-        F.col("id"), F.col("name").alias("job"), "rseq"
+        F.col("id"), F.col("name").alias("job"), "rseq", "pos"
     ).checkpoint()
 
     hires_per = status.join(accepted, "rseq").select("rseq", F.col("n_hire").cast("bigint").alias("n"))

@@ -108,6 +108,10 @@ class Targets(Store):
     def read_parts(self, table: str, parts: list[dict]) -> DataFrame:
         return super().read_parts(table, parts).drop("load_seq")
 
+    def with_loads(self, table: str) -> DataFrame:
+        """The rows of a target with the ``load_seq`` of the entry that brought them."""
+        return super().read_parts(table, self.parts(table))
+
     def rows(self, table: str, added: DataFrame, load_seq: int | None = None) -> DataFrame:
         """Rows for a target, with the entry that brought them (none for other work)."""
         return added.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
@@ -132,13 +136,14 @@ def landed_lines(spark: SparkSession, data_dir: str) -> Lines:
 def cleaned_rows(lines: Lines, table: str) -> DataFrame:
     """Landed lines of ``table`` bound to its columns and cleaned by its rule.
 
-    Columns: source_file, table_name, id, name, datetime, department_id, job_id.
+    Columns: source_file, line_no, table_name, id, name, datetime, department_id, job_id.
     """
     df = lines(table)
     name = NAME_OF[table]
     if table == "hired_employees":
         bound = df.select(
             "source_file",
+            "line_no",
             F.col("id").cast("bigint").alias("id"),
             F.col("name"),
             parse_instant(F.col("datetime")).alias("datetime"),
@@ -148,6 +153,7 @@ def cleaned_rows(lines: Lines, table: str) -> DataFrame:
     else:
         bound = df.filter(F.col(name).isNotNull()).select(
             "source_file",
+            "line_no",
             F.col("id").cast("bigint").alias("id"),
             F.col(name).alias("name"),
             F.lit(None).cast("timestamp_ntz").alias("datetime"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators import checks, loads, requests
+from staffline.operators import checks, loads, reports, requests
 from staffline.plans import inserts
 from staffline.plans.loading import TABLES, TARGET_SCHEMAS, Targets, bulk_targets, table_rows
 from staffline.session import pin_utc, workspace
@@ -51,6 +51,18 @@ class BadSnapshot(ValueError):
     """A snapshot that would break the table's keys or name limit."""
 
 
+def checked_snapshot(spark: SparkSession, backup_root: str, table: str, label: str) -> DataFrame:
+    """A snapshot whose ids and names fit its table; others raise :class:`BadSnapshot`."""
+    schema = TARGET_SCHEMAS[table]
+    snap = avro.read_snapshot(spark, backup_root, table, label, schema)
+    bad = snap.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.length(schema.fieldNames()[1])).alias("len")
+    ).filter(F.col("id").isNull() | (F.col("n") > 1) | (F.col("len") > MAX_NAME))
+    if not bad.isEmpty():
+        raise BadSnapshot(f"snapshot {label} of {table} has NULL or repeated ids or long names")
+    return snap
+
+
 def restore(targets: Targets, backup_root: str, table: str, label: str) -> DataFrame:
     """Replace one table's rows with a snapshot after checking it; return the orphan report.
 
@@ -58,21 +70,39 @@ def restore(targets: Targets, backup_root: str, table: str, label: str) -> DataF
     NULL or repeated id or an over-long name are refused before the table is
     touched.
     """
-    spark = targets.spark
     if table not in TABLES:
         raise UnknownTable(table)
-    schema = TARGET_SCHEMAS[table]
-    snap = avro.read_snapshot(spark, backup_root, table, label, schema)
-    name_col = schema.fieldNames()[1]
-    bad = snap.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.length(name_col)).alias("len")
-    ).filter(F.col("id").isNull() | (F.col("n") > 1) | (F.col("len") > MAX_NAME))
-    if bad.limit(1).count() > 0:
-        raise BadSnapshot(f"snapshot {label} of {table} has NULL or repeated ids or long names")
+    snap = checked_snapshot(targets.spark, backup_root, table, label)
     targets.commit({table: targets.rows(table, snap)}, f"restore-{label}", replace=[table])
     return orphans(targets)
 
 
+def restore_all(targets: Targets, backup_root: str, label: str) -> None:
+    """Replace all three tables with their snapshots under one label, together.
+
+    All snapshots are checked first, so one that is missing or bad leaves every table as it is.
+    """
+    snaps = {t: targets.rows(t, checked_snapshot(targets.spark, backup_root, t, label)) for t in TABLES}
+    targets.commit(snaps, f"restore-{label}", replace=TABLES)
+
+
+def report_after_recovery(spark: SparkSession, data_dir: str, year: int = 2021, root: str | None = None) -> DataFrame:
+    """Recovery drill: the quarterly hiring report from tables that were backed up, emptied and restored.
+
+    The tables hold the migrated history and all accepted insert requests.
+    """
+    pin_utc(spark)
+    root, label = root or workspace(spark, "recovery-drill"), current_label()
+    targets = bulk_targets(spark, data_dir, root + "/tables")
+    inserts.apply_to_targets(spark, landed.insert_requests(spark, data_dir), targets)
+    failed = backup(targets, root + "/backup", label).filter("status != 'success'")
+    if not failed.isEmpty():
+        raise BadSnapshot(f"backup {label} is incomplete; the tables stay as they are")
+    targets.commit({t: targets.rows(t, targets.read(t).limit(0)) for t in TABLES}, f"emptied-{label}", replace=TABLES)
+    restore_all(targets, root + "/backup", label)
+    return reports.hires_by_quarter(*(targets.read(t) for t in ("hired_employees", "departments", "jobs")), year)
+
+
 def orphans(targets: Targets) -> DataFrame:
     """Hire references to departments or jobs that the tables do not hold."""
     hires = targets.read("hired_employees")
