@@ -119,6 +119,38 @@ def _integer(text: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(T.LongType())).cast("bigint")
 
 
+def propose(lines: DataFrame, file_fields: list[str]) -> DataFrame:
+    """A type for every field of every file, judged by the field's values.
+
+    A field gets the first of integer, timestamp and string that at most one
+    value in 20 fails to convert to; without values it is a string. Columns:
+    source_file, position, name, type, nullable, missing, lost. ``lost`` counts
+    the values that the type turns into NULL. Files are only counted over,
+    so their number and size do not matter.
+    """
+    counts = []
+    for position, name in enumerate(file_fields, start=1):
+        text = F.col(name).cast("string")
+        failing = {kind: F.count_if(text.isNotNull() & convert(text, kind).isNull()).alias(kind) for kind in ("integer", "timestamp")}
+        counts.append(F.struct(
+            F.lit(position).alias("position"), F.lit(name).alias("name"), F.count(text).alias("held"),
+            F.count_if(text.isNull()).alias("missing"), *failing.values(),
+        ))
+    each = lines.groupBy("source_file").agg(F.array(*counts).alias("fields")).select("source_file", F.explode("fields").alias("f")).select("source_file", "f.*")
+    fits = {kind: (F.col("held") > 0) & (F.col(kind) * 20 <= F.col("held")) for kind in ("integer", "timestamp")}
+    kind = F.when(fits["integer"], "integer").when(fits["timestamp"], "timestamp").otherwise("string")
+    lost = F.when(fits["integer"], F.col("integer")).when(fits["timestamp"], F.col("timestamp")).otherwise(F.lit(0))
+    return each.select("source_file", "position", "name", kind.alias("type"), (F.col("missing") + lost > 0).alias("nullable"), "missing", lost.alias("lost"))
+
+
+def from_proposals(proposed: DataFrame) -> DataFrame:
+    """One descriptor per file, named after it: ``schema_path`` and ``fields`` in order."""
+    note = F.concat(F.lit("proposed; "), F.col("missing"), F.lit(" missing, "), F.col("lost"), F.lit(" lost")).alias("description")
+    fields = F.array_sort(F.collect_list(F.struct("position", F.struct("name", "type", "nullable", note).alias("field"))))
+    path = F.concat("source_file", F.lit(".json")).alias("schema_path")
+    return proposed.groupBy("source_file").agg(fields.alias("fields")).select(path, F.col("fields.field").alias("fields"))
+
+
 def bind(df: DataFrame, file_fields: list[str], fields: list[Field], keep: list[str] = ()) -> DataFrame:
     """Bind the file's fields (columns ``file_fields``, in order) to descriptor fields by position."""
     cols = []
