@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 import warnings
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,14 +115,48 @@ def land_csv(
     return avro.read_landed(spark, output_path, schema).select(*fields, "process_date", "load_timestamp")
 
 
+def _land_in_turn(
+    spark: SparkSession, data_dir: str, path: str, entries: list[Row], descriptors: dict[str, list[D.Field]]
+) -> dict[tuple[int, int], str]:
+    """Land checked manifest entries of one output path, the last one staying current.
+
+    Returns the reason of every entry that failed, by (manifest_id, ord). When a
+    write fails, its entries are tried in halves, so the others still land.
+    """
+    versions = [uuid.uuid4().hex for _ in entries]
+    alike: dict[tuple[str, str], list[tuple[str, str, str]]] = {}
+    for e, version in zip(entries, versions, strict=True):
+        alike.setdefault((e["landed_table"], e["schema_path"]), []).append((e["input_path"], e["process_date"], version))
+    try:
+        parts = []
+        for (table, schema_path), files in alike.items():
+            landings = spark.createDataFrame(files, "source_file string, process_date string, version string")
+            landings = landings.select("source_file", F.struct("process_date", "version").alias("_landing"))
+            rows = landed.read_table(spark, data_dir, table).join(sized_broadcast(landings), "source_file")
+            bound = D.bind(rows, FILE_FIELDS[table], descriptors[schema_path], keep=["_landing"]).withColumns(
+                {"process_date": F.col("_landing.process_date"), "load_timestamp": F.current_timestamp(), "version": F.col("_landing.version")}
+            )
+            # Brings the lines of an entry together, so that it gets few files, and splits large entries.
+            parts.append(bound.drop("_landing").hint("rebalance", "version"))
+        avro.write_versions(parts, path, versions[-1])
+    except Exception as exc:
+        if len(entries) > 1:
+            half = len(entries) // 2
+            first = _land_in_turn(spark, data_dir, path, entries[:half], descriptors)
+            return first | _land_in_turn(spark, data_dir, path, entries[half:], descriptors)
+        reason = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+        return {(entries[0]["manifest_id"], entries[0]["ord"]): f"write failed: {reason}"}
+    return {}
+
+
 def land_many(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run landing for every landing manifest entry in (manifest_id, ord) order; one status per entry.
 
-    Every entry is checked in one set-based pass (arguments, file, descriptor);
-    the entries that pass are then landed one after another, each rewriting
-    its output path (taken relative to ``root``), so on a shared path the last
-    one wins. Entries are control rows (one per file), walked on the driver,
-    while each landing write is a Spark job. A failed entry writes nothing.
+    Every entry is checked in one set-based pass (arguments, file, descriptor).
+    Each entry that passes rewrites its output path (taken relative to
+    ``root``), so on a shared path the last one wins. The entries of a path are
+    written together, one job per table and descriptor, so the landed tables
+    are not read once per entry. A failed entry writes nothing.
     """
     pin_utc(spark)
     root = (root or workspace(spark, "land-many")).rstrip("/")
@@ -155,26 +190,21 @@ def land_many(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
         .collect()
     )
     descriptors = {
-        r["schema_path"]: r["fields"]
+        r["schema_path"]: [D.Field(f["name"], f["type"], bool(f["nullable"])) for f in r["fields"] or []]
         for r in landed.schema_descriptors(spark, data_dir).select("schema_path", "fields").collect()
     }
+    by_path: dict[str, list[Row]] = {}
+    for e in entries:
+        if e["message"] is None:
+            by_path.setdefault(re.sub("/+", "/", f"/{e['output_path']}").rstrip("/"), []).append(e)
+    failed = {}
+    for path, group in by_path.items():
+        failed |= _land_in_turn(spark, data_dir, root + path, group, descriptors)
     status = []
     for e in entries:
-        if e["message"] is not None:
-            status.append((e["manifest_id"], e["ord"], "error", e["input_path"], e["message"]))
-            continue
-        fields = [D.Field(f["name"], f["type"], bool(f["nullable"])) for f in descriptors[e["schema_path"]]]
-        table = e["landed_table"]
-        rows = landed.read_table(spark, data_dir, table).filter(F.col("source_file") == e["input_path"])
-        bound = with_audit(D.bind(rows, FILE_FIELDS[table], fields), e["process_date"])
-        try:
-            avro.write_landed(bound, root + "/" + e["output_path"])
-        except Exception as exc:
-            # A failed write is reported and does not stop the entries after it.
-            reason = f"write failed: {str(exc).splitlines()[0] if str(exc) else type(exc).__name__}"
-            status.append((e["manifest_id"], e["ord"], "error", e["input_path"], reason))
-            continue
-        status.append((e["manifest_id"], e["ord"], "success", e["output_path"], None))
+        message = e["message"] or failed.get((e["manifest_id"], e["ord"]))
+        state, file = ("success", e["output_path"]) if message is None else ("error", e["input_path"])
+        status.append((e["manifest_id"], e["ord"], state, file, message))
     return spark.createDataFrame(
         status, "manifest_id bigint, ord int, status string, file string, message string"
     )

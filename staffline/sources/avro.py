@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,21 @@ def write_landed(df: DataFrame, path: str, overwrite: str = "static") -> None:
     records.add({"folders": kept + new}, number)
 
 
+def write_versions(parts: Sequence[DataFrame], path: str, last: str) -> None:
+    """Write several versions of a dataset, of which the one named ``last`` stays current.
+
+    The rows of ``parts`` carry the ``version`` that they belong to, and each part
+    is written in one job, whatever the number of versions.
+    """
+    spark, path = parts[0].sparkSession, path.rstrip("/")
+    records, number, _ = _for_writing(spark, path)
+    for part in parts:
+        part.write.format(AVRO).mode("append").partitionBy("process_date", "version").save(path)
+    fs, pattern = hadoop_path(spark, f"{path}/process_date=*/version={last}")
+    folders = [f"{s.getPath().getParent().getName()}/version={last}" for s in fs.globStatus(pattern) or []]
+    records.add({"folders": folders}, number)
+
+
 def write_datasets(df: DataFrame, root: str) -> None:
     """Write one dataset for each value of ``output``, at ``<root>/output=<value>``, in a single job.
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from staffline.plans import landing as LD
 from staffline.plans import loading as L
 from staffline.plans import snapshots as S
-from staffline.sources import avro
+from staffline.sources import avro, landed
 from staffline.sources.records import Records
 from staffline.tables import UnknownTable
 from tests.oracle import duckdb_rows
@@ -79,6 +79,35 @@ def test_land_many_statuses(spark, sf01, scratch):
         assert [(r.process_date, r["count"]) for r in rows.groupBy("process_date").count().collect()] == [(date, lines)]
 
 
+def test_land_many_reads_the_tables_once_for_all_entries(spark, scratch, monkeypatch):
+    # Made-up landed files and manifest: one path is rewritten by many entries, another cannot be written.
+    lines = [(i, f"name {i}", "2021-01-01T00:00:00Z", 1, 1, f"in/{i % 4}.csv", i) for i in range(40)]
+    columns = "id bigint, name string, datetime string, department_id int, job_id int, source_file string, line_no int"
+    spark.createDataFrame(lines, columns).write.parquet(scratch + "/landed_hires.parquet")
+    for table, name in (("departments", "department"), ("jobs", "job")):
+        spark.createDataFrame([], f"id int, {name} string, source_file string, line_no int").write.parquet(f"{scratch}/landed_{table}.parquet")
+    fields = [("id", "integer", False), ("name", "string", True)]
+    kinds = "schema_path string, fields array<struct<name: string, type: string, nullable: boolean>>"
+    spark.createDataFrame([("s", fields), ("id only", fields[:1])], kinds).write.parquet(scratch + "/schema_descriptors.parquet")
+    entries = [(1, n, f"in/{n % 4}.csv", "silver/hires" + "/" * (n % 2), "id only" if n % 3 else "s", f"day {n}") for n in range(12)]
+    entries += [(2, 1, "in/none.csv", "silver/hires", "s", "day"), (2, 2, "in/1.csv", "taken", "s", "day"), (2, 3, "in/1.csv", "taken", "s", "day")]
+    manifest = "manifest_id bigint, ord int, input_path string, output_path string, schema_path string, process_date string"
+    spark.createDataFrame(entries, manifest).write.parquet(scratch + "/landing_requests.parquet")
+    spark.range(1).write.parquet(scratch + "/out/taken")
+
+    reads, read = [], landed.read_table
+    monkeypatch.setattr(landed, "read_table", lambda spark, folder, name: reads.append(name) or read(spark, folder, name))
+    out = LD.land_many(spark, scratch, scratch + "/out").orderBy("manifest_id", "ord").collect()
+    # To list its files, once for each of the two descriptors, and for the path that cannot be written: together, then singly.
+    assert reads.count("landed_hires") == 1 + 2 + 3
+    assert [r.status for r in out] == ["success"] * 12 + ["error"] * 3
+    assert "not found" in out[12].message and "refusing to write" in out[13].message and "refusing to write" in out[14].message
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("process_date", T.StringType())])
+    rows = avro.read_landed(spark, scratch + "/out/silver/hires", schema).orderBy("id").collect()
+    assert [(r.id, r.process_date) for r in rows] == [(i, "day 11") for i in range(3, 40, 4)]
+    assert spark.read.format(avro.AVRO).schema("id bigint").load(scratch + "/out/silver/hires").count() == 12 * 10  # every entry was written
+
+
 def test_backup_restore_round_trip(spark, sf001, scratch):
     targets = L.bulk_targets(spark, sf001, scratch + "/t")
     status = S.backup(targets, scratch + "/b", "20240101_000000").collect()
