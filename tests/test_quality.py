@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from staffline.plans import quality as Q
@@ -58,3 +60,19 @@ def test_approx_lag_quantiles_bracket_ranks(spark, sf01):
         at_most = sum(1 for v in values if v <= r.lag_days)
         below = sum(1 for v in values if v < r.lag_days)
         assert below - 0.01 * n <= r.q * n <= at_most + 0.01 * n
+
+
+def test_file_inventory_keeps_no_group_per_line(spark, scratch):
+    # Made-up lines: scattered numbers, copies, and ids that are missing.
+    columns = "id bigint, name string, datetime string, department_id int, job_id int, source_file string, line_no int"
+    numbers = {"in/2021-01-01/a.csv": [*range(1, 5000), 63, 64, 65, 2**31 - 1], "in/b.csv": [0, 0, 64, 128, 7_000_000]}
+    rows = [(None if n == 64 else n * 3, "x", None, 1, 1, f, n) for f, held in numbers.items() for n in held]
+    spark.createDataFrame(rows, columns).coalesce(1).write.parquet(scratch + "/landed_hires.parquet")
+    for table, name in (("departments", "department"), ("jobs", "job")):
+        spark.createDataFrame([], f"id int, {name} string, source_file string, line_no int").write.parquet(f"{scratch}/landed_{table}.parquet")
+    out = Q.file_inventory(spark, scratch)
+    got = {r.source_file: (r.lines, r.rows, r.min_id, r.max_id, r.null_ids) for r in out.collect()}
+    assert got == {
+        f: (len(set(held)), len(held), min(n * 3 for n in held if n != 64), max(held) * 3, held.count(64)) for f, held in numbers.items()
+    }
+    assert "line_no" not in {key.strip().split("#")[0] for keys in re.findall(r"keys=\[(.*?)\]", out._jdf.queryExecution().toString()) for key in keys.split(",")}
