@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from staffline.operators import loads
 from staffline.plans import loading as L
 from tests.brute import cleaned_rows, sequential_load
 from tests.oracle import duckdb_rows
@@ -177,3 +178,17 @@ def test_incremental_load_matches_sequential(spark, sf01, scratch):
 def test_bulk_and_manifest_loads_on_odd_tables(spark, odd, scratch):
     test_bulk_load_all_matches_sequential(spark, odd, scratch + "/bulk")
     test_load_historical_many_matches_sequential(spark, odd, scratch + "/many")
+
+
+def test_decisions_keep_neighbouring_ids_together(spark):
+    # Made-up entries: 2 repeats an id of 1, 3 interleaves with 1 without sharing any, 4 has an id twice, 5 one loaded before.
+    ids = {1: [*range(-640, 6400, 2), 2**63 - 1, -(2**63)], 2: [2**63 - 1], 3: [*range(1, 6400, 2)], 4: [7001, 7002, 7001], 5: [8000, 8001]}
+    rows = spark.createDataFrame(
+        [(seq, "departments", i, "x", None, None) for seq, held in ids.items() for i in held],
+        "seq bigint, table_name string, id bigint, name string, department_id bigint, job_id bigint",
+    )
+    entries = spark.createDataFrame([(n, "departments", f"f{n}", True, None) for n in ids], "seq bigint, table_name string, file string, ok boolean, message string")
+    before = {"departments": spark.createDataFrame([(8001,), (8064,)], "id bigint")}
+    got = {r.seq: r.status for r in loads.resolve(entries, rows, before).collect()}
+    assert got == {1: "loaded", 2: "refused", 3: "loaded", 4: "refused", 5: "refused"}
+    assert loads.key_sets(rows.filter("seq = 3")).count() == 100
