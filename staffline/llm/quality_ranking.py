@@ -1,9 +1,10 @@
 """Document quality learned from preferences: a Bradley-Terry model over style features.
 
-Labelled documents form preference pairs, a good one over a bad one. The model
-gives each document a score so that the difference of two scores is the
-log-odds of preferring one, which makes training a logistic loss on feature
-differences. A quantile of the scores, at the share of bad documents, becomes
+Labelled documents form preference pairs, a good one over a bad one. All of
+them take part: they are dealt into small groups, and each group pairs its good
+documents with its bad ones. The model gives each document a score so that the
+difference of two scores is the log-odds of preferring one, which makes training
+a logistic regression on feature differences. A quantile of the scores, at the share of bad documents, becomes
 the threshold, and scores are mapped so that it lies at the same point for
 every corpus.
 
@@ -17,13 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.llm.checkpoints import stored
+
 #: The score from which a document counts as good.
 THRESHOLD = 0.7
-#: Labelled documents used at most, chosen by the hash of their id.
-SAMPLE = 20_000
+#: Documents of the rarer kind in a group, on average; a group without any (one in 3,000) makes no pairs.
+GROUP = 8
 
 
 def style(text: str) -> list[float]:
@@ -66,22 +71,33 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(self.raw(features) - self.cut + np.log(THRESHOLD / (1 - THRESHOLD)), -60, 60)))
 
 
-def fit(features: np.ndarray, good: np.ndarray, pairs: int = 100_000, steps: int = 400) -> Ranking:
-    """Fit the model on preference pairs drawn from labelled documents."""
-    mean, scale = features.mean(0), features.std(0) + 1e-6
-    x = np.clip((features - mean) / scale, -8, 8)
-    better, worse = x[good], x[~good]
-    if not len(better) or not len(worse):
-        return Ranking(mean, scale, np.zeros(x.shape[1]), 0.0)
-    draw = np.random.default_rng(0)
-    differences = better[draw.integers(0, len(better), pairs)] - worse[draw.integers(0, len(worse), pairs)]
-    weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -60, 60)))
-        speed = 0.9 * speed + (differences.T @ lost / pairs - 0.0005 * weights)
-        weights = weights + 0.1 * speed
-    raw = x @ weights
-    return Ranking(mean, scale, weights, float(np.quantile(raw, (~good).mean(), method="midpoint")))
+def fit(rows: DataFrame) -> Ranking:
+    """Fit the model on preference pairs of all ``rows`` (``doc_id``, style features ``x``, whether ``good``)."""
+    width = len(style(""))
+    x = [F.col("x")[i] for i in range(width)]
+    sums = rows.agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"),
+        F.array(*[F.avg(v) for v in x]).alias("mean"), F.array(*[F.stddev_pop(v) for v in x]).alias("scale"),
+    ).first()
+    if not sums.good or not sums.bad:
+        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    mean, scale = np.array(sums.mean), np.array(sums.scale) + 1e-6
+    even = F.array(*[F.greatest(F.least((v - float(m)) / float(d), F.lit(8.0)), F.lit(-8.0)) for v, m, d in zip(x, mean, scale, strict=True)])
+    groups = max(min(sums.good, sums.bad) // GROUP, 1)
+    dealt = rows.select("good", even.alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
+    better, worse = dealt.filter("good").select("group", F.col("x").alias("a")), dealt.filter("NOT good").select("group", F.col("x").alias("b"))
+    # A pair read backwards says the same; half of them are, as the regression wants both answers.
+    sign = F.when(F.xxhash64("a", "b") % 2 == 0, 1.0).otherwise(-1.0)
+    pairs = better.join(worse, "group").select(
+        (sign > 0).cast("double").alias("label"), array_to_vector(F.zip_with("a", "b", lambda a, b: (a - b) * sign)).alias("features")
+    )
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.0005, maxIter=100).fit(pairs)
+    weights = model.coefficients.toArray()
+    # The threshold lies halfway between the scores on both sides of the quantile.
+    raw = dealt.select(sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0)).alias("raw"))
+    below = raw.agg(F.percentile_approx("raw", sums.bad / (sums.good + sums.bad), 1_000_000)).first()[0]
+    above = raw.filter(F.col("raw") > below).agg(F.min("raw")).first()[0]
+    return Ranking(mean, scale, weights, below if above is None else (below + above) / 2)
 
 
 def style_column(text: Column) -> Column:
@@ -93,15 +109,10 @@ def style_column(text: Column) -> Column:
     return F.pandas_udf(features, "array<double>")(F.coalesce(text, F.lit("")))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
-    """Fit on the texts of at most ``sample`` rows of ``labels`` (``doc_id``, ``quality`` 1 good or 0 bad)."""
-    few = labels.filter("quality IN (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id")
-    rows = chosen.select(style_column(F.col("text")).alias("x"), "quality").toPandas()
-    if rows.empty:
-        width = len(style(""))
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    return fit(np.stack(rows["x"]), rows["quality"].to_numpy() == 1)
+def train(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on the texts of all rows of ``labels`` (``doc_id``, ``quality`` 1 good or 0 bad)."""
+    judged = labels.filter("quality IN (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return fit(stored(docs.select("doc_id", "text").join(judged, "doc_id").select("doc_id", style_column(F.col("text")).alias("x"), "good")))
 
 
 def score_column(model: Ranking, text: Column) -> Column:

@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffline.llm import decontamination, line_dedup, near_duplicates, private_data, quality_ranking, repetition, sharding, toxicity
 
@@ -169,6 +170,17 @@ def test_models_on_held_out_and_planted_texts(spark, sf01):
     assert judged.filter("found AND toxic = 1").count() >= 0.5 * judged.filter("toxic = 1").count()
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up documents: 30,000 plain good ones, as many shouted bad ones.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, concat('plain words ', id), concat('LOUD WORDS!!! ', id))").alias("text"))
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    model = quality_ranking.train(docs, labels)
+    length = docs.agg(F.avg(quality_ranking.style_column(F.col("text"))[10])).first()[0]
+    assert abs(model.mean[10] - length) < 1e-12  # the mean over all texts, not over some
+    judged = docs.join(labels, "doc_id").withColumn("score", quality_ranking.score_column(model, F.col("text")))
+    assert judged.filter((F.col("score") >= quality_ranking.THRESHOLD) != (F.col("quality") == 1)).count() == 0
+
+
 def test_odd_and_empty_tables(spark, odd):
     items = spark.createDataFrame([(1, "same words here"), (None, None)], "item_id long, text string")
     steps = {
