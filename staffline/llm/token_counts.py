@@ -89,29 +89,43 @@ class PrefixCounter:
             last.append(token)
         return counts
 
-    def _parts(self, text: str) -> list[str]:
-        return self._special.split(text) if "<|" in text else [text]
+    def _sized_runs(self, text: str) -> tuple[list[str], list[int]]:
+        """The runs and special tokens that make up a text, and how many tokens each of them has."""
+        counts, special = self._counts, self.merges.special
+        if "<|" not in text:
+            runs = _runs(text)
+            return runs, [counts[r] for r in runs]
+        runs = [r for part in self._special.split(text) for r in ([part] if part in special else _runs(part))]
+        return runs, [1 if r in special else counts[r] for r in runs]
 
     def count(self, text: str | None) -> int:
         """The number of tokens of a whole text."""
-        counts, special = self._counts, self.merges.special
-        return sum(1 if part in special else sum([counts[r] for r in _runs(part)]) for part in self._parts(text or ""))
+        return sum(self._sized_runs(text or "")[1])
 
     def fitting_bytes(self, text: str | None, budget: int) -> int:
         """The most leading bytes whose tokens stay within ``budget``, the text being split as a whole.
 
         Bytes of a cut character are not counted.
         """
-        special = self.merges.special
-        pieces = [p for part in self._parts(text or "") for p in ([part] if part in special else self._split(part))]
-        counts = list(accumulate((1 if p in special else self._pieces[p] for p in pieces), initial=0))
-        whole = bisect_right(counts, budget) - 1
-        fits = sum(len(p.encode("utf-8", "replace")) for p in pieces[:whole])
-        if whole < len(pieces) and pieces[whole] not in special:
-            inside = self.prefix_counts(pieces[whole])
-            cut = max(i for i, n in enumerate(inside) if n <= budget - counts[whole])
-            fits += len(pieces[whole].encode("utf-8", "replace")[:cut].decode("utf-8", "ignore").encode())
-        return fits
+        return self.measure(text, budget)[1]
+
+    def measure(self, text: str | None, budget: int) -> tuple[int, int]:
+        """``count`` and ``fitting_bytes`` from one pass; only the run in which the budget ends is split further."""
+        runs, sizes = self._sized_runs(text or "")
+        total = sum(sizes)
+        if total <= budget:
+            return total, len((text or "").encode("utf-8", "replace"))
+        ends = list(accumulate(sizes, initial=0))
+        whole = bisect_right(ends, budget) - 1
+        fits, left = len("".join(runs[:whole]).encode("utf-8", "replace")), budget - ends[whole]
+        for piece in [] if runs[whole] in self.merges.special else self._split(runs[whole]):
+            shown = piece.encode("utf-8", "replace")
+            if self._pieces[piece] > left:
+                cut = max(i for i, n in enumerate(self.prefix_counts(piece)) if n <= left)
+                fits += len(shown[:cut].decode("utf-8", "ignore").encode())
+                break
+            fits, left = fits + len(shown), left - self._pieces[piece]
+        return total, fits
 
 
 def count_tokens(spark: SparkSession, tokenizer: str, text: Column, budget: int) -> Column:
@@ -121,9 +135,7 @@ def count_tokens(spark: SparkSession, tokenizer: str, text: Column, budget: int)
     @F.pandas_udf("n_tokens long, fitting_bytes long")
     def counted(texts: pd.Series) -> pd.DataFrame:
         counter = shared.value
-        counts = [counter.count(t) for t in texts]
-        fits = [counter.fitting_bytes(t, budget) if n > budget else len(t.encode("utf-8", "replace")) for t, n in zip(texts, counts)]
-        return pd.DataFrame({"n_tokens": counts, "fitting_bytes": fits}, dtype="int64")
+        return pd.DataFrame([counter.measure(t, budget) for t in texts], columns=["n_tokens", "fitting_bytes"], dtype="int64")
 
     return counted(F.coalesce(text, F.lit("")))
 

@@ -74,3 +74,12 @@ def test_every_prefix_of_a_piece_is_counted_exactly():
     for budget in range(9):
         cut = counter.fitting_bytes(text, budget)
         assert counter.count(text[:cut]) <= budget and (cut == len(text) or counter.count(text[: cut + 1]) > budget)
+
+
+def test_a_text_over_its_budget_is_not_split_into_pieces_again():
+    counter = PrefixCounter(Merges.load(_file("byte_bpe_50k.json")))
+    text = "one two internationalisation <|endoftext|> four " * 50
+    total, split, seen = counter.count(text), counter._split, []
+    counter._split = lambda run: seen.append(run) or split(run)
+    assert counter.measure(text, 100)[0] == total > 100
+    assert sum(map(len, seen)) < 30
