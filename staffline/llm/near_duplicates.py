@@ -41,6 +41,8 @@ SLOTS = 64
 BAND = 4
 #: Meetings of up to so many texts compare all pairs.
 SMALL = 12
+#: Multisets whose signatures are made together.
+AT_ONCE = 500
 
 _words = re.compile(r"\w+").findall
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -72,7 +74,14 @@ def _uniform(x: np.ndarray) -> np.ndarray:
 
 
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int = SLOTS) -> np.ndarray:
-    """BagMinHash signatures, a row for each multiset: for every slot the identity of its smallest point."""
+    """BagMinHash signatures, a row for each multiset: for every slot the identity of its smallest point.
+
+    They are made for a few multisets at a time, as the points take many times the room of the shingles.
+    """
+    return np.concatenate([np.zeros((0, slots), np.uint64), *(_signed(bags[i : i + AT_ONCE], slots) for i in range(0, len(bags), AT_ONCE))])
+
+
+def _signed(bags: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.ndarray:
     names = np.zeros((len(bags), slots), np.uint64)
     left = np.array([i for i, (keys, _) in enumerate(bags) if len(keys)], np.int64)
     enough = slots * (np.log(slots) + 2)

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import tempfile
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -86,6 +87,16 @@ def test_repeated_lines_beside_columns_of_any_name(spark):
     assert sorted(map(tuple, left.collect())) == [rows[0], (2, "and there", None, "b")]
 
 
+def test_signatures_of_many_texts_take_little_memory():
+    bags = [near_duplicates.shingles(" ".join(f"w{i * j % 9973}" for j in range(400))) for i in range(1, 4001)]
+    tracemalloc.start()
+    signed = near_duplicates.signatures(bags)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed.shape == (4000, near_duplicates.SLOTS) and (signed[-3:] == near_duplicates.signatures(bags[-3:])).all()
+    assert peak < 60_000_000
+
+
 def test_near_duplicate_classes(spark, sf001):
     bags, named = {}, {}
     for doc_id, text in documents(spark, sf001):
