@@ -111,23 +111,34 @@ def style_column(text: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Fit on the texts of all rows of ``labels`` (``doc_id``, ``quality`` 1 good or 0 bad)."""
+    return train_on_styles(docs.select("doc_id", style_column(F.col("text")).alias("x")), labels)
+
+
+def train_on_styles(styles: DataFrame, labels: DataFrame) -> Ranking:
+    """``train`` from the style features ``x`` of the documents, so that no text is sent to meet its label."""
     judged = labels.filter("quality IN (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
-    return fit(stored(docs.select("doc_id", "text").join(judged, "doc_id").select("doc_id", style_column(F.col("text")).alias("x"), "good")))
+    return fit(stored(styles.join(judged, "doc_id").select("doc_id", "x", "good")))
 
 
 def score_column(model: Ranking, text: Column) -> Column:
     """The quality score of a text column."""
+    return style_score(model, style_column(text))
+
+
+def style_score(model: Ranking, x: Column) -> Column:
+    """The quality score of a column of style features."""
 
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([style(t) for t in texts]).reshape(len(texts), -1)) if len(texts) else [], dtype="float64")
+    def score(styles: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(styles.to_list())) if len(styles) else [], dtype="float64")
 
-    return F.pandas_udf(score, "double")(F.coalesce(text, F.lit("")))
+    return F.pandas_udf(score, "double")(x)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a quarter of the ids is held out from training to measure the model."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    styles = stored(docs.select("doc_id", style_column(F.col("text")).alias("x")))  # every text is read once
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), score_column(train(docs, labels), F.col("text")).alias("score"))
+    scored = styles.select("doc_id", held_out.alias("held_out"), style_score(train_on_styles(styles, labels), F.col("x")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -181,6 +181,14 @@ def test_models_on_held_out_and_planted_texts(spark, sf01):
     assert judged.filter("found AND toxic = 1").count() >= 0.5 * judged.filter("toxic = 1").count()
 
 
+def test_quality_training_sends_no_text_to_the_labels(spark, sf001, monkeypatch):
+    plans, store = [], quality_ranking.stored
+    monkeypatch.setattr(quality_ranking, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    quality_ranking.quality_scores(spark, sf001)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert joins and not any("text#" in plan for plan in joins)
+
+
 def test_quality_learns_from_every_label(spark):
     # Made-up documents: 30,000 plain good ones, as many shouted bad ones.
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, concat('plain words ', id), concat('LOUD WORDS!!! ', id))").alias("text"))
