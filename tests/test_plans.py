@@ -6,7 +6,8 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from staffline.plans import quality, reports
+from staffline import session
+from staffline.plans import loading, quality, reports
 
 
 def _plan(df) -> str:
@@ -51,3 +52,19 @@ def test_scalar_mean_reuses_the_department_counts(spark, sf001):
     df = reports.departments_above_mean(spark, sf001)
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+def test_loads_give_tasks_few_rows_unless_the_session_sets_the_size(spark):
+    before = {key: spark.conf.get(key, None) for key in session.TASK_BYTES}
+    try:
+        for key in before:
+            spark.conf.unset(key)
+        loading.Targets(spark, "/unused")
+        assert {key: spark.conf.get(key) for key in before} == session.TASK_BYTES
+        for key in before:
+            spark.conf.set(key, "1m")
+        loading.Targets(spark, "/unused")
+        assert {spark.conf.get(key) for key in before} == {"1m"}
+    finally:
+        for key, size in before.items():
+            spark.conf.unset(key) if size is None else spark.conf.set(key, size)
