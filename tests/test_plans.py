@@ -68,3 +68,9 @@ def test_loads_give_tasks_few_rows_unless_the_session_sets_the_size(spark):
     finally:
         for key, size in before.items():
             spark.conf.unset(key) if size is None else spark.conf.set(key, size)
+
+
+def test_a_load_parses_each_instant_once(spark, sf001):
+    rows = loading.cleaned_rows(loading.landed_lines(spark, sf001), "hired_employees")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
