@@ -15,6 +15,11 @@ CASES = [
     ("2021-12-31T23:30:00-05:00", dt.datetime(2022, 1, 1, 4, 30)),
     ("2020-12-31T23:30:00-05:00", dt.datetime(2021, 1, 1, 4, 30)),
     ("2021-01-01T01:00:00+02:00", dt.datetime(2020, 12, 31, 23, 0)),
+    ("2021-01-01 01:00:00.25+02:00", dt.datetime(2020, 12, 31, 23, 0, 0, 250000)),
+    ("2021-01-01 00:00:00Z", dt.datetime(2021, 1, 1)),
+    ("2021-01-01T10:00:00+25:00", None),
+    ("2021-01-01  10:00:00", None),
+    ("2021-01-01T10:00:00Z\n", None),
     ("2021-03-04T05:06:07.5Z", dt.datetime(2021, 3, 4, 5, 6, 7, 500000)),
     ("2021-03-04T05:06:07.123456", dt.datetime(2021, 3, 4, 5, 6, 7, 123456)),
     ("2020-02-29T10:00:00Z", dt.datetime(2020, 2, 29, 10)),
