@@ -52,12 +52,15 @@ class BadSnapshot(ValueError):
 
 
 def checked_snapshot(spark: SparkSession, backup_root: str, table: str, label: str) -> DataFrame:
-    """A snapshot whose ids and names fit its table; others raise :class:`BadSnapshot`."""
+    """A snapshot whose ids and names fit its table; others raise :class:`BadSnapshot`.
+
+    Ids are told apart as bits of blocks, so a task keeps no group per id where ids lie close together.
+    """
     schema = TARGET_SCHEMAS[table]
     snap = avro.read_snapshot(spark, backup_root, table, label, schema)
-    bad = snap.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.length(schema.fieldNames()[1])).alias("len")
-    ).filter(F.col("id").isNull() | (F.col("n") > 1) | (F.col("len") > MAX_NAME))
+    bad = snap.groupBy(loads.id_block(F.col("id"))).agg(
+        loads.id_bits("id"), F.count(F.lit(1)).alias("n"), F.max(F.length(schema.fieldNames()[1])).alias("len")
+    ).filter(F.col("block").isNull() | (F.col("n") > F.bit_count("bits")) | (F.col("len") > MAX_NAME))
     if not bad.isEmpty():
         raise BadSnapshot(f"snapshot {label} of {table} has NULL or repeated ids or long names")
     return snap

@@ -223,3 +223,15 @@ def test_a_stopped_write_leaves_the_old_version(spark, scratch, monkeypatch):
     avro.write_landed(old.limit(0), scratch + "/d")
     assert sorted(avro.read_landed(spark, scratch + "/new", old.schema).collect()) == sorted(old.collect())
     assert avro.read_landed(spark, scratch + "/d", old.schema).count() == 0
+
+
+def test_snapshot_ids_are_checked_in_blocks(spark, tmp_path):
+    """Ids are told apart on both sides of zero and of a block's edge, with no group for each of them."""
+    root, ids = str(tmp_path), [-65, -64, -1, 0, 1, 63, 64, 2**40]
+    cases = {"20240101_000000": ids, "20240102_000000": [*ids, -64], "20240103_000000": [*ids, None]}
+    for label, rows in cases.items():
+        avro.write_snapshot(spark.createDataFrame([(i, "Sales") for i in rows], "id bigint, department string"), root, "departments", label)
+    assert S.checked_snapshot(spark, root, "departments", "20240101_000000").count() == len(ids)
+    for label in list(cases)[1:]:
+        with pytest.raises(S.BadSnapshot):
+            S.checked_snapshot(spark, root, "departments", label)
