@@ -16,7 +16,7 @@ with a comparison each. What is left of them is joined exactly: alike texts
 share one of their rarest shingles, so texts of different classes meet again on
 those alone, first with one text and then with all that are still in another
 class. A passage common to all of them brings nobody together. Pairs whose
-sizes, signatures or places of shared shingles rule out a match are never made.
+sizes, signatures, parities or places of shared shingles rule out a match are never made.
 
 Defined cases: texts without words, NULL among them, are copies of each other
 only if equal; a text of fewer than five words is one shingle; of rows with equal id
@@ -43,6 +43,8 @@ BAND = 4
 SMALL = 12
 #: Multisets whose signatures are made together.
 AT_ONCE = 500
+#: Bits of a text's parities.
+PARITIES = 512
 
 _words = re.compile(r"\w+").findall
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -124,11 +126,20 @@ def each_occurrence(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(np.repeat(keys, counts) + nth.astype(np.uint64) * _STEP)
 
 
+def parities(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of a multiset's members falls on them.
+
+    Two multisets have at least as many members apart as bits.
+    """
+    places = (each_occurrence(keys, counts) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITIES) % 2 == 1).view(np.int64)
+
+
 def signature_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Column:
     """The hash of each ``band`` of the signature, none for a text without words, and a ``sketch`` of the text.
 
     The sketch holds four bits of every slot, the first ones of all slots in
-    one number and so on, and the number of shingles.
+    one number and so on, then the number of shingles and their parities.
     """
 
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -141,7 +152,8 @@ def signature_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Colu
             key = mix(key + signed[:, :, i] + _STEP)
         rows = [row if len(bag[0]) else row[:0] for row, bag in zip(key.view(np.int64), bags)]
         sizes = [int(counts.sum()) for _, counts in bags]
-        return pd.DataFrame({"bands": rows, "sketch": list(np.column_stack([*sketch, np.array(sizes, np.int64)]))})
+        odd = np.array([parities(*bag) for bag in bags], np.int64).reshape(len(bags), PARITIES // 64)
+        return pd.DataFrame({"bands": rows, "sketch": list(np.column_stack([*sketch, np.array(sizes, np.int64), odd]))})
 
     return F.pandas_udf(sign, "bands array<long>, sketch array<long>")(text)
 
@@ -149,13 +161,16 @@ def signature_column(text: Column, slots: int = SLOTS, band: int = BAND) -> Colu
 def may_be_alike(a: Column, b: Column, threshold: float) -> Column:
     """Whether two sketches allow the similarity ``threshold``.
 
-    Sizes decide exactly. Of the slots, alike texts differ in a share of
+    Sizes and parities never lose an alike pair. Of the slots, alike texts differ in a share of
     1 - ``threshold`` at most on average; four standard deviations more are
     let through, which loses an alike pair with a probability below 0.0001.
     """
     differing = reduce(Column.bitwiseOR, (a[i].bitwiseXOR(b[i]) for i in range(4)))
     most = SLOTS * (1 - threshold) + 4 * (SLOTS * threshold * (1 - threshold)) ** 0.5
-    return (F.least(a[4], b[4]) >= threshold * F.greatest(a[4], b[4])) & (F.bit_count(differing) <= int(most))
+    sizes = F.least(a[4], b[4]) >= threshold * F.greatest(a[4], b[4])
+    apart = reduce(Column.__add__, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(5, 5 + PARITIES // 64)))
+    near = apart <= (a[4] + b[4]) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    return sizes & (F.bit_count(differing) <= int(most)) & near
 
 
 def bag_column(text: Column) -> Column:

@@ -123,6 +123,20 @@ def test_pairs_among_many_texts_with_a_common_passage(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i % 1000 if i >= 1000 else i for i, _ in rows}
 
 
+def test_texts_just_below_the_threshold_are_not_compared_in_pairs(spark):
+    def version(i, changed):  # each changed word costs five shingles of 146
+        return " ".join(f"v{i}w{j}" if j % 30 == 7 and j // 30 < changed else f"w{j}" for j in range(150))
+
+    rows = [(i, version(i, 5 if i < 60 else 1)) for i in range(80)]
+    signed = spark.createDataFrame(rows, "id long, text string").select("id", near_duplicates.signature_column(F.col("text"))["sketch"].alias("sketch")).cache()
+    may = near_duplicates.may_be_alike(F.col("a.sketch"), F.col("b.sketch"), 0.8)
+    met = signed.alias("a").join(signed.alias("b"), (F.col("a.id") < F.col("b.id")) & may).select("a.id", "b.id").collect()
+    versions = {i: {tuple(t.split()[j : j + 5]) for j in range(146)} for i, t in rows}
+    alike = {(a, b) for a in versions for b in versions if a < b and len(versions[a] & versions[b]) >= 0.8 * len(versions[a] | versions[b])}
+    assert alike and alike <= {tuple(r) for r in met}
+    assert len(met) < len(alike) + 60 * 59 / 2 / 2
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     # Made-up rows: one occurs twice, and another has the same text.
     rows = [(1, "some words that occur twice here"), (1, "some words that occur twice here"), (2, "some words that occur twice here"), (3, "other words")]
