@@ -192,3 +192,16 @@ def test_decisions_keep_neighbouring_ids_together(spark):
     got = {r.seq: r.status for r in loads.resolve(entries, rows, before).collect()}
     assert got == {1: "loaded", 2: "refused", 3: "loaded", 4: "refused", 5: "refused"}
     assert loads.key_sets(rows.filter("seq = 3")).count() == 100
+
+
+def test_a_stopped_run_decides_no_entry_after_the_stop(spark, sf001, monkeypatch):
+    last, resolve = [], loads.resolve
+
+    def noted(entries, *others):
+        last.append(entries.agg(F.max("seq")).first()[0])
+        return resolve(entries, *others)
+
+    monkeypatch.setattr(loads, "resolve", noted)
+    with pytest.raises(L.Interrupted):
+        L.load_historical_many(spark, sf001, stop_inside=2)
+    assert last == [2]
