@@ -205,3 +205,11 @@ def test_a_stopped_run_decides_no_entry_after_the_stop(spark, sf001, monkeypatch
     with pytest.raises(L.Interrupted):
         L.load_historical_many(spark, sf001, stop_inside=2)
     assert last == [2]
+
+
+def test_lines_of_files_without_an_entry_are_not_parsed(spark, sf001):
+    lines = L.landed_lines(spark, sf001)
+    file = lines("hired_employees").agg(F.min("source_file")).first()[0]
+    entries = spark.createDataFrame([(1, "hired_employees", file, True, None)], L.ENTRIES)
+    plan = L._entry_rows(lines, entries, ["hired_employees"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("try_cast" if "try_cast" in plan else "unix_micros") < plan.index("Join")  # the join is below the parser
