@@ -48,6 +48,13 @@ def test_checks_read_the_hires_once(spark, sf001):
     assert _scans(_plan(quality.dedupe_hires(spark, sf001)), "landed_hires") == 1
 
 
+def test_deduplication_sends_each_column_once(spark, sf001):
+    """The file path is the longest column of a line, so a sort key beside the row would nearly double the shuffle."""
+    plan = quality.dedupe_hires(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert len(re.findall(r"\bsource_file#\d+", aggregate)) == 1
+
+
 def test_scalar_mean_reuses_the_department_counts(spark, sf001):
     df = reports.departments_above_mean(spark, sf001)
     df.collect()

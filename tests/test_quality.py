@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from staffline.operators import lines
 from staffline.plans import quality as Q
 from tests.oracle import assert_same, duckdb_rows
 
@@ -76,3 +77,18 @@ def test_file_inventory_keeps_no_group_per_line(spark, scratch):
         f: (len(set(held)), len(held), min(n * 3 for n in held if n != 64), max(held) * 3, held.count(64)) for f, held in numbers.items()
     }
     assert "line_no" not in {key.strip().split("#")[0] for keys in re.findall(r"keys=\[(.*?)\]", out._jdf.queryExecution().toString()) for key in keys.split(",")}
+
+
+def test_first_line_of_an_id_wins_whatever_its_values(spark):
+    # Made-up lines: a resent id, copies of a line, missing references and ids, and a first line that cleaning drops.
+    rows = [
+        (1, "Zoe", "2021-01-02T00:00:00Z", 9, 9, "in/a.csv", 2), (1, "Ana", "2021-01-01T00:00:00Z", None, 1, "in/b.csv", 1),
+        (2, "Max", "2021-01-01T00:00:00Z", None, 5, "in/a.csv", 3), (2, "Max", "2021-01-01T00:00:00Z", None, 5, "in/a.csv", 3),
+        (2, "Ben", "2020-01-01T00:00:00Z", 1, 1, "in/a.csv", 10),
+        (3, None, "2021-01-01T00:00:00Z", 1, 1, "in/a.csv", 4), (3, "Kim", "2021-01-01T00:00:00Z", 1, None, "in/a.csv", 5),
+        (None, "Lea", "2021-01-01T00:00:00Z", 1, 1, "in/a.csv", 6),
+    ]
+    landed = spark.createDataFrame(rows, "id bigint, name string, datetime string, department_id int, job_id int, source_file string, line_no int")
+    kept = lines.dedupe_hires(landed.repartition(3)).orderBy("id")
+    assert kept.columns == ["id", "name", "datetime", "department_id", "job_id", "source_file", "line_no"]
+    assert [(r.id, r.name, r.department_id, r.job_id, r.line_no) for r in kept.collect()] == [(1, "Zoe", 9, 9, 2), (2, "Max", None, 5, 3), (3, "Kim", 1, None, 5)]
