Record row count and largest id with each snapshot instead of reading it again (point_in_time_restore, every backup)

Symptom: point_in_time_restore reads the hires several times more than its backups and the recovery need.
Evidence: over 4.1 million hire lines it read 40.0 million rows in 103 query executions. Each of the two backups scanned the new snapshot only to count it, and the recovery scanned one more time for the largest hire id.
Fix: observe both figures while the snapshot is written and keep them in its record, as the tables' own folders do. A snapshot without them is scanned for its largest id as before. A backup still makes sure that readers find the snapshot, but no longer reads it through; restoring a table still checks every row first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 1230 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 4.96 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 4471 -> 4352 s, shuffle 14.25 -> 14.25 GB, spill 0.00 -> 0.00 GB, read 45.59 -> 30.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1217 -> 1192 s, shuffle 2.39 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -134,17 +134,17 @@ def apply_requests(
     """Apply requests in arrival order, each all-or-nothing.
 
     ``departments`` (id, department), ``jobs`` (id, job) and ``hires`` (id)
-    are the tables before the first request. Callers that know the largest ids
-    by table name pass them as ``last_ids`` (None: empty), and no hires. Returns ``outcomes`` (one row per
+    are the tables before the first request. Callers that know the largest id of
+    a table pass it by name in ``last_ids`` (None: empty); hires are only read for theirs. Returns ``outcomes`` (one row per
     request), ``reasons`` (the rules each request breaks) and the rows to
     add: ``departments``, ``jobs``, ``hires``.
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
-    if last_ids is None:
-        base_d, base_j, base_h = id_base(departments), id_base(jobs), id_base(hires)
-    else:
-        base_d, base_j, base_h = (FIRST_BASE if last_ids[t] is None else last_ids[t] for t in ("departments", "jobs", "hired_employees"))
+    known, tables = last_ids or {}, {"departments": departments, "jobs": jobs, "hired_employees": hires}
+    base_d, base_j, base_h = (
+        id_base(rows) if table not in known else FIRST_BASE if known[table] is None else known[table] for table, rows in tables.items()
+    )
 
     reqs = number_rows(
         distinct_requests(requests).select(

@@ -29,8 +29,8 @@ def backup(targets: Targets, root: str, label: str | None = None) -> DataFrame:
     for table in TABLES:
         try:
             avro.write_snapshot(targets.read(table), root, table, label)
-            n = avro.read_snapshot(spark, root, table, label, TARGET_SCHEMAS[table]).count()
-            rows.append((table, label, "success", n))
+            avro.read_snapshot(spark, root, table, label, TARGET_SCHEMAS[table])  # raises unless readers find it
+            rows.append((table, label, "success", avro.snapshot_totals(spark, root, table, label)["rows"]))
         except Exception:
             # One table's failure is reported and does not stop the others.
             rows.append((table, label, "error", 0))
@@ -168,7 +168,9 @@ def recover(targets: Targets, backup_root: str, reqs: DataFrame, at: dt.datetime
     tables = {t: avro.read_snapshot(spark, backup_root, t, usable[-1], TARGET_SCHEMAS[t]) for t in TABLES}
     received = F.col("received_at").cast("timestamp_ntz")
     since = reqs.filter((received >= F.lit(label_time(usable[-1])).cast("timestamp_ntz")) & (received <= F.lit(at).cast("timestamp_ntz")))
-    added = requests.apply_requests(since, tables["departments"], tables["jobs"], tables["hired_employees"].select("id"))
+    totals = avro.snapshot_totals(spark, backup_root, "hired_employees", usable[-1])
+    last_ids = {"hired_employees": totals["last_id"]} if "last_id" in totals else {}
+    added = requests.apply_requests(since, tables["departments"], tables["jobs"], tables["hired_employees"].select("id"), last_ids)
     for table, key in (("departments", "departments"), ("jobs", "jobs"), ("hired_employees", "hires")):
         tables[table] = targets.rows(table, tables[table].unionByName(added[key].select(tables[table].columns)))
     targets.commit(tables, f"recovered-{at.isoformat()}", replace=TABLES)

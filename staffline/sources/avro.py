@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,15 +139,25 @@ def snapshot_dir(root: str, table: str, label: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, label: str) -> str:
-    """Write a full copy of ``df`` under one label, replacing only that label."""
+    """Write a full copy of ``df`` under one label, replacing only that label.
+
+    Its row count and largest id are recorded with it (``snapshot_totals``), so neither needs a scan later.
+    """
     path = snapshot_dir(root, table, label)
     records, number, _ = _for_writing(df.sparkSession, path)
-    version = f"version={uuid.uuid4().hex}"
-    df.write.format(AVRO).save(f"{path}/{version}")
-    records.add({"folders": [version]}, number)
+    version, seen = f"version={uuid.uuid4().hex}", Observation()
+    top = F.max("id" if "id" in df.columns else F.lit(None)).cast("bigint")
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), top.alias("last_id")).write.format(AVRO).save(f"{path}/{version}")
+    records.add({"folders": [version], "rows": seen.get["rows"], "last_id": seen.get["last_id"]}, number)
     return path
 
 
+def snapshot_totals(spark: SparkSession, root: str, table: str, label: str) -> dict:
+    """The ``rows`` and ``last_id`` recorded with a snapshot; a snapshot written before they were recorded has neither."""
+    record = Records(spark, f"{snapshot_dir(root, table, label)}/_versions").newest()[1] or {}
+    return {name: record[name] for name in ("rows", "last_id") if name in record}
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, label: str, schema: T.StructType) -> DataFrame:
     """The snapshot with exactly this label, without any backup_timestamp column."""
     path = snapshot_dir(root, table, label)

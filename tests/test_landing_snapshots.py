@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import subprocess
 import sys
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffline.operators import requests
 from staffline.plans import landing as LD
 from staffline.plans import loading as L
 from staffline.plans import snapshots as S
@@ -235,3 +237,26 @@ def test_snapshot_ids_are_checked_in_blocks(spark, tmp_path):
     for label in list(cases)[1:]:
         with pytest.raises(S.BadSnapshot):
             S.checked_snapshot(spark, root, "departments", label)
+
+
+def test_recovery_numbers_hires_after_the_snapshot_without_reading_it(spark, scratch, monkeypatch):
+    # Made-up tables and a request; the second recovery starts from a snapshot whose record lacks the totals.
+    targets, label = L.Targets(spark, scratch + "/t"), "20240101_000000"
+    targets.append("departments", spark.createDataFrame([(1, "Sales")], "id bigint, department string"))
+    hires = "SELECT id, 'Ana' AS name, TIMESTAMP_NTZ'2021-01-01 00:00:00' AS datetime, 1L AS department_id, 1L AS job_id FROM VALUES (7L), (3L) AS t(id)"
+    targets.append("hired_employees", spark.sql(hires))
+    assert [r.rows for r in S.backup(targets, scratch + "/b", label).collect()] == [1, 0, 2]
+    assert avro.snapshot_totals(spark, scratch + "/b", "hired_employees", label) == {"rows": 2, "last_id": 7}
+    assert avro.snapshot_totals(spark, scratch + "/b", "jobs", label) == {"rows": 0, "last_id": None}
+    request = spark.sql("""SELECT 1L AS request_id, TIMESTAMP'2024-01-02 00:00:00' AS received_at,
+        CAST(array() AS array<struct<department: string>>) AS departments, array(named_struct('job', 'Analyst')) AS jobs,
+        array(named_struct('name', 'Ben', 'datetime', '2024-01-01T00:00:00Z', 'department_id', 1, 'job_id', 2)) AS hired_employees""")
+    looked_up, id_base = [], requests.id_base
+    monkeypatch.setattr(requests, "id_base", lambda table: looked_up.append(table.columns) or id_base(table))
+    for scans in (0, 1):
+        S.recover(targets, scratch + "/b", request, dt.datetime(2024, 2, 1))
+        assert sorted(r.id for r in targets.read("hired_employees").collect()) == [3, 7, 8]
+        assert looked_up.count(["id"]) == scans
+        records = Records(spark, f"{avro.snapshot_dir(scratch + '/b', 'hired_employees', label)}/_versions")
+        number, record = records.newest()
+        records.add({"folders": record["folders"]}, number)
