@@ -213,3 +213,13 @@ def test_lines_of_files_without_an_entry_are_not_parsed(spark, sf001):
     entries = spark.createDataFrame([(1, "hired_employees", file, True, None)], L.ENTRIES)
     plan = L._entry_rows(lines, entries, ["hired_employees"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("try_cast" if "try_cast" in plan else "unix_micros") < plan.index("Join")  # the join is below the parser
+
+
+def test_decisions_count_the_rows_of_each_entry(spark):
+    # Made-up entries: repeated and missing ids count too, and cleaning left no row of the last one.
+    ids = {1: [1, 2, 64, 65], 2: [70, 70, None, None], 3: []}
+    rows = [(seq, "hired_employees", i, "x", None, 2) for seq, held in ids.items() for i in held]
+    rows = spark.createDataFrame(rows, "seq bigint, table_name string, id bigint, name string, department_id bigint, job_id bigint")
+    entries = spark.createDataFrame([(n, "hired_employees", f"f{n}", True, None) for n in ids], L.ENTRIES)
+    known = {"jobs": spark.createDataFrame([(2,)], "id bigint")}
+    assert {r.seq: (r.status, r.rows) for r in loads.resolve(entries, rows, known).collect()} == {1: ("loaded", 4), 2: ("refused", 4), 3: ("loaded", 0)}
